@@ -157,3 +157,59 @@ def next_in_order(rows: DataFrame, group: list[str], order: str, out: str = "_ne
         Window.partitionBy(*group).orderBy(BUCKET)).alias("_carry"))
     joined = local.join(carry, on=[*group, BUCKET], how="inner")
     return joined.select(*rows.columns, F.coalesce("_lead", "_carry").alias(out))
+
+
+def with_quantile_bucket(df: DataFrame, col: str, n_buckets: int, out: str, descending: bool = False,
+                         relative_error: float = 1e-4) -> DataFrame:
+    """Add ``out``: an order-preserving bucket number in ``[0, n_buckets)`` for
+    ``col``.
+
+    Boundaries are approximate quantiles (at most ``n_buckets + 1`` numbers on
+    the driver, a bounded amount), so buckets hold similar row counts whatever
+    the value distribution; equal values always share a bucket. The lookup is
+    MLlib's ``Bucketizer`` (a binary search on the executors). With
+    ``descending`` the largest values get bucket 0.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = sorted(set(df.approxQuantile(col, probs, relative_error))) if probs else []
+    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
+    tmp = f"{out}_raw"
+    bucketed = Bucketizer(splits=splits, inputCol=col, outputCol=tmp, handleInvalid="keep").transform(
+        df.withColumn(col, F.col(col).cast("double")) if dict(df.dtypes)[col] != "double" else df)
+    idx = F.col(tmp).cast("long")
+    last = len(splits) - 2
+    return bucketed.withColumn(out, (F.lit(last) - idx) if descending else idx).drop(tmp)
+
+
+def global_running_totals(df: DataFrame, order: list[str], weights: list[str], n_buckets: int,
+                          bucket: Column, prefix: str = "_cum_") -> DataFrame:
+    """Running totals of ``weights`` over the whole table in ``order``, without
+    a single-task window.
+
+    ``bucket`` must be non-negative and non-decreasing in ``order`` (for
+    instance from :func:`with_quantile_bucket`, or the top bits of a uniform
+    hash); each bucket is then one partition and earlier buckets' totals are
+    added back from a table of ``n_buckets`` rows.
+    """
+    keyed = df.withColumn(KEY, F.lit("all")).withColumn(BUCKET, bucket).repartition(n_buckets, KEY, BUCKET)
+    totals = keyed_running_totals_multi(keyed, order, weights, prefix)
+    return totals.drop(KEY, BUCKET)
+
+
+def keyed_running_totals_multi(events: DataFrame, order: list[str], weights: list[str],
+                               prefix: str = "_cum_") -> DataFrame:
+    """:func:`keyed_running_totals` for a multi-column order in which no two
+    rows tie (a ROWS frame), for non-negative buckets only."""
+    inside = Window.partitionBy(KEY, BUCKET).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = events.select("*", *[F.sum(w).over(inside).alias(f"_run_{w}") for w in weights])
+    totals = events.groupBy(KEY, BUCKET).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
+    earlier = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(KEY, BUCKET, *[
+        F.coalesce(F.sum(F.col(f"_tot_{w}")).over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights])
+    # One row per bucket: a bounded table, safe to broadcast.
+    joined = local.join(F.broadcast(offsets), on=[KEY, BUCKET], how="inner")
+    return joined.select(*events.columns, *[
+        (F.col(f"_off_{w}") + F.col(f"_run_{w}")).cast("long").alias(f"{prefix}{w}") for w in weights])
