@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/paysentry/{job}/{uuid.uuid4().hex}"
+
+
+def ship_library_code() -> None:
+    """Serialise this library's functions by value in Python tasks.
+
+    Grouped-map and stateful pandas functions run in Python workers on the
+    executors. Pickling the library's code by value means the workers do not
+    need the package installed.
+    """
+    import paysentry
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(paysentry)
