@@ -221,3 +221,15 @@ def replay_transactions(spark: SparkSession, data_dir: str, out_path: str | None
     messages = encode_transactions(archive(spark, data_dir), key_cols=["tx_id"])
     write_table(messages, out_path)
     return read_history(spark, out_path)
+
+
+def backfill_archive_from_messages(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Merge the decoded topic dump into the message archive keyed by
+    (partition, offset), twice; the second merge changes nothing. Returns the
+    archive."""
+    from paysentry.streaming.archive import backfill_archive
+
+    archive_path = archive_path or f"{work_folder(spark, 'message_archive')}/archive"
+    dump = payment_messages(spark, data_dir)
+    backfill_archive(spark, dump, archive_path)
+    return backfill_archive(spark, dump, archive_path)
