@@ -99,7 +99,9 @@ def standin_probability(amount: Column | str) -> Column:
     amounts score higher and 6000.00 or more scores 1.0. NULL for missing,
     NaN or infinite amounts.
     """
-    return F.least(amount_cents(amount).cast("double") / F.lit(600000.0), F.lit(1.0))
+    c = amount_cents(amount)
+    # least() skips NULLs, so a missing amount is kept missing explicitly.
+    return F.when(c.isNotNull(), F.least(c.cast("double") / F.lit(600000.0), F.lit(1.0)))
 
 
 def risk_percent(amount: Column | str) -> Column:
@@ -107,7 +109,7 @@ def risk_percent(amount: Column | str) -> Column:
     (away from zero) to two decimals on its exact value, capped at 100."""
     c = amount_cents(amount)
     hundredths = F.signum(c).cast("long") * int_div(F.abs(c) * F.lit(2) + F.lit(60), F.lit(120))
-    return F.least(hundredths / F.lit(100.0), F.lit(100.0))
+    return F.when(c.isNotNull(), F.least(hundredths / F.lit(100.0), F.lit(100.0)))
 
 
 def proxy_average(amount: Column | str, factor_percent: int = 95) -> Column:

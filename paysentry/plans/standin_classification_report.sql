@@ -2,7 +2,7 @@
 -- averages and accuracy, for the stand-in score against the rule labels.
 WITH scored AS (
   SELECT is_fraudulent_claim AS y,
-    coalesce((least((CASE WHEN isfinite(amount) THEN round(amount * 100)::BIGINT END) / 600000.0::DOUBLE, 1.0::DOUBLE) > 0.5)::INTEGER, 0) AS p
+    coalesce(((CASE WHEN isfinite(amount) THEN least(round(amount * 100)::BIGINT / 600000.0::DOUBLE, 1.0::DOUBLE) END) > 0.5)::INTEGER, 0) AS p
   FROM features),
 cm AS (SELECT count_if(y = 1 AND p = 1) AS tp, count_if(y = 0 AND p = 1) AS fp,
               count_if(y = 1 AND p <> 1) AS fn, count_if(y = 0 AND p <> 1) AS tn FROM scored),

@@ -1,7 +1,7 @@
 -- Trapezoid area under the stand-in score's PR curve from the anchor, four decimals.
 WITH scored AS (
   SELECT is_fraudulent_claim AS y,
-    least((CASE WHEN isfinite(amount) THEN round(amount * 100)::BIGINT END) / 600000.0::DOUBLE, 1.0::DOUBLE) AS s
+    (CASE WHEN isfinite(amount) THEN least(round(amount * 100)::BIGINT / 600000.0::DOUBLE, 1.0::DOUBLE) END) AS s
   FROM features),
 c AS (SELECT s, count_if(y = 1) AS pos, count_if(y <> 1) AS neg FROM scored WHERE s IS NOT NULL GROUP BY s),
 cum AS (SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS tp, sum(neg) OVER (ORDER BY s DESC) AS fp,
