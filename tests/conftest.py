@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -48,9 +49,11 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(series: pd.Series) -> pd.Series:
+    if series.dtype == object and any(isinstance(v, datetime.date) for v in series.dropna()):
+        series = pd.to_datetime(series)
     if pd.api.types.is_datetime64_any_dtype(series):
         s = pd.to_datetime(series, utc=True) if series.dt.tz is None else series.dt.tz_convert("UTC")
-        return s.astype("int64").where(series.notna(), None).astype(object)
+        return s.dt.as_unit("us").astype("int64").where(series.notna(), None).astype(object)
     return series.astype(object).where(series.notna(), None)
 
 
