@@ -74,26 +74,24 @@ def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "use
     cols = archive.columns
     base = _timeline(archive, key_col, rows_per_bucket).withColumn("_c", amount_cents("amount"))
     has = F.col("_c").isNotNull().cast("long")
-    carried = [KEY, WIDTH, SALTS]
     names = list(frames)
     zero = F.lit(0).cast("long")
 
-    data = base.select(
-        *cols, "tx_timestamp", *carried, F.lit(0).alias("_kind"), F.col("_sec").alias("_at"),
+    # One scan emits every row's events: the row itself, then one expiry event
+    # per frame for rows with a time and an amount.
+    data = F.struct(
+        *[F.col(c) for c in cols], F.col("tx_timestamp"), F.lit(0).alias("_kind"), F.col("_sec").alias("_at"),
         *[has.alias(f"_wn_{n}") for n in names],
         *[F.coalesce(F.col("_c"), zero).alias(f"_ws_{n}") for n in names])
-    expiring = base.where(F.col("_sec").isNotNull() & F.col("_c").isNotNull())
-    blank = [F.lit(None).cast(archive.schema[c].dataType).alias(c) for c in cols if c != "tx_id"]
-    parts = [data]
-    for i, name in enumerate(names, start=1):
-        parts.append(expiring.select(
-            "tx_id", *blank, F.lit(None).cast("timestamp").alias("tx_timestamp"), *carried,
-            F.lit(i).alias("_kind"), (F.col("_sec") + F.lit(frames[name] + 1)).alias("_at"),
-            *[(F.lit(-1).cast("long") if n == name else zero).alias(f"_wn_{n}") for n in names],
-            *[((-F.col("_c")) if n == name else zero).alias(f"_ws_{n}") for n in names]))
-    events = parts[0]
-    for part in parts[1:]:
-        events = events.unionByName(part)
+    blank = [F.lit(None).cast(archive.schema[c].dataType).alias(c) if c != "tx_id" else F.col(c) for c in cols]
+    expiring = F.col("_sec").isNotNull() & F.col("_c").isNotNull()
+    expiries = [F.when(expiring, F.struct(
+        *blank, F.lit(None).cast("timestamp").alias("tx_timestamp"), F.lit(i).alias("_kind"),
+        (F.col("_sec") + F.lit(frames[name] + 1)).alias("_at"),
+        *[(F.lit(-1).cast("long") if n == name else zero).alias(f"_wn_{n}") for n in names],
+        *[((-F.col("_c")) if n == name else zero).alias(f"_ws_{n}") for n in names]))
+        for i, name in enumerate(names, start=1)]
+    events = base.select(KEY, WIDTH, SALTS, F.inline(F.array_compact(F.array(data, *expiries))))
     events = (events.withColumn(BUCKET, bucket_of(F.col("_at"), F.col("tx_id")))
               .drop(WIDTH, SALTS)
               .repartition(KEY, BUCKET)

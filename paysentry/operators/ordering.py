@@ -50,7 +50,8 @@ def surrogate_key(col: Column | str) -> Column:
     partitioning reuse).
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), c))
+    # coalesce with a literal makes the column non-nullable to the optimizer.
+    return F.coalesce(F.concat(F.lit("1"), c), F.lit("0"))
 
 
 def heavy_keys(df: DataFrame, key: str, order: str, rows_per_bucket: int) -> DataFrame:
@@ -93,9 +94,10 @@ def bucket_of(order: Column, salt_source: Column) -> Column:
     """
     salt = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(salt_source), F.col(SALTS)))
-    return (F.when(order.isNull(), F.lit(-1) - salt)
-            .when(F.col(WIDTH).isNull(), F.lit(0))
-            .otherwise(F.floor(order / F.col(WIDTH)))).cast("long")
+    bucket = (F.when(order.isNull(), F.lit(-1) - salt)
+              .when(F.col(WIDTH).isNull(), F.lit(0))
+              .otherwise(F.floor(order / F.col(WIDTH)))).cast("long")
+    return F.coalesce(bucket, F.lit(0).cast("long"))
 
 
 def keyed_running_totals(events: DataFrame, order: str, weights: list[str],
@@ -121,7 +123,10 @@ def keyed_running_totals(events: DataFrame, order: str, weights: list[str],
         .otherwise(F.sum(F.when(b < 0, F.col(f"_tot_{w}"))).over(whole)).alias(f"_off_{w}")
         for w in weights])
 
-    joined = local.join(offsets, on=[KEY, BUCKET], how="inner")
+    # Every (key, bucket) of the events has an offsets row. A left join keeps
+    # the optimizer from adding filters to the event side only, so both sides
+    # stay the same plan and share one shuffle of the events.
+    joined = local.join(offsets, on=[KEY, BUCKET], how="left")
     return joined.select(*events.columns, *[
         F.when(b >= 0, F.col(f"_off_{w}") + F.col(f"_run_{w}")).otherwise(F.col(f"_off_{w}"))
         .cast("long").alias(f"{prefix}{w}") for w in weights])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall-clock semantics and adaptive execution
 #: (runtime partition coalescing and skew-join splitting).
@@ -70,3 +70,13 @@ def ship_library_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(paysentry)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder (reliable storage
+    that survives executor loss) and return a DataFrame that reads it, so that
+    several actions over it do not recompute its plan."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
