@@ -121,6 +121,25 @@ def trailing_features(archive: DataFrame, key_col: str = "user_id",
         rounded_mean(F.col("_s_avg"), F.col("_n_avg")).alias("user_avg_amount_30d"))
 
 
+def trailing_count(archive: DataFrame, key_col: str = "user_id", seconds: int = HOUR_SECONDS,
+                   out: str = "user_tx_count_1h",
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Distinct rows with ``out``: the user's non-missing amounts in the
+    trailing ``seconds`` frame."""
+    totals = frame_totals(archive, {"f": seconds}, key_col, rows_per_bucket)
+    return totals.select(*archive.columns, "tx_timestamp", F.col("_n_f").alias(out))
+
+
+def trailing_average(archive: DataFrame, key_col: str = "user_id", seconds: int = THIRTY_DAYS_SECONDS,
+                     out: str = "user_avg_amount_30d",
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Distinct rows with ``out``: the mean non-missing amount in the trailing
+    ``seconds`` frame, in cents rounded half away from zero; NULL if none."""
+    totals = frame_totals(archive, {"f": seconds}, key_col, rows_per_bucket)
+    return totals.select(*archive.columns, "tx_timestamp",
+                         rounded_mean(F.col("_s_f"), F.col("_n_f")).alias(out))
+
+
 def _deduped_timeline(archive: DataFrame, key_col: str, rows_per_bucket: int) -> DataFrame:
     """Distinct archive rows with time, second, key and bucket, partitioned by
     (key, bucket)."""
@@ -213,6 +232,13 @@ def merchant_diversity(archive: DataFrame, key_col: str = "user_id", seconds: in
                                    rows_per_bucket).select("tx_id", key_col, "merchant_count_30d")
 
 
+def geographic_variance(archive: DataFrame, key_col: str = "user_id", seconds: int = THIRTY_DAYS_SECONDS,
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Locations are categories (city names or 'Online'), so geographic
+    variance is measured as :func:`location_variance`."""
+    return location_variance(archive, key_col, seconds, rows_per_bucket)
+
+
 def location_variance(archive: DataFrame, key_col: str = "user_id", seconds: int = THIRTY_DAYS_SECONDS,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per transaction: ``location_count_30d``, distinct locations in the

@@ -42,8 +42,15 @@ def split_clean(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 def compact_archive(archive: DataFrame) -> DataFrame:
     """One row per ``tx_id`` plus ``event_date``, the UTC date of the strictly
     parsed event time (NULL if it does not parse). Producer retries carry a
-    new ``tx_id`` and stay separate rows."""
-    return archive.distinct().withColumn("event_date", utc_date(strict_event_time("timestamp")))
+    new ``tx_id`` and stay separate rows.
+
+    The rows are range-partitioned by (event date, tx_id): copies of a row meet
+    in one partition, so the same shuffle serves deduplication and a
+    date-partitioned write in which each task holds a bounded, contiguous
+    slice of one or a few dates (never a whole day of a large archive).
+    """
+    dated = archive.withColumn("event_date", utc_date(strict_event_time("timestamp")))
+    return dated.repartitionByRange("event_date", "tx_id").distinct()
 
 
 def late_arrival_report(archive: DataFrame, late_after_seconds: int = 60) -> DataFrame:

@@ -64,7 +64,7 @@ def archive_compaction_dedup(spark: SparkSession, data_dir: str, out_path: str |
     event date; rerunning overwrites it with the same table."""
     out_path = out_path or work_folder(spark, "compacted_archive")
     compacted = Q.compact_archive(archive(spark, data_dir))
-    write_table(compacted.repartition("event_date"), out_path, partition_by=["event_date"])
+    write_table(compacted, out_path, partition_by=["event_date"])
     cols = ["tx_id", "timestamp", "user_id", "amount", "merchant", "location", "received_at", "event_date"]
     return read_history(spark, out_path).select(*cols)
 

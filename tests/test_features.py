@@ -94,3 +94,13 @@ def test_previous_transaction_gaps(spark):
         assert got[5] == (1100.0, 1)
         assert got[10][1] is None and got[11][1] is None
         assert got[12] == (None, None)
+
+
+def test_single_frame_operators_agree_with_the_pair(spark):
+    from paysentry.operators.features import trailing_average, trailing_count
+
+    df = _archive(spark)
+    both = {r.tx_id: (r.user_tx_count_1h, r.user_avg_amount_30d) for r in trailing_features(df).collect()}
+    counts = {r.tx_id: r.user_tx_count_1h for r in trailing_count(df).collect()}
+    avgs = {r.tx_id: r.user_avg_amount_30d for r in trailing_average(df).collect()}
+    assert {k: (counts[k], avgs[k]) for k in both} == both
