@@ -17,7 +17,7 @@ from paysentry.operators import reports as R
 from paysentry.operators.labels import LABEL
 from paysentry.operators.model import class_balance, stratified_split
 from paysentry.plans.feature_jobs import archive, labelled_feature_frame, rows_per_bucket
-from paysentry.session import work_folder
+from paysentry.session import cut_lineage, work_folder
 from paysentry.sources.messages import decode_alerts, decode_transactions, encode_transactions
 from paysentry.sources.tables import read_history, read_messages, table_path, write_table
 
@@ -128,7 +128,9 @@ def class_balance_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 split of the labelled features, stratified by label."""
-    feats = labelled_feature_frame(spark, data_dir).select("tx_id", F.col(LABEL).alias("label"))
+    # Two passes read the (tx_id, label) pairs (class counts, then ranks), so
+    # they are materialised once instead of recomputing the features.
+    feats = cut_lineage(labelled_feature_frame(spark, data_dir).select("tx_id", F.col(LABEL).alias("label")))
     return stratified_split(feats, label="label").select("tx_id", "label", "split")
 
 
