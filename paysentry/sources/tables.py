@@ -57,9 +57,30 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a table as Parquet, replacing it by default."""
+                mode: str = "errorifexists") -> None:
+    """Write a new Parquet table; by default an existing path is an error, so
+    no data is ever replaced by accident."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported URI)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_batch_output(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one micro-batch's output folder exactly once.
+
+    A folder whose write committed (it holds ``_SUCCESS``) is left as it is: a
+    replayed batch has the same content. A folder without the marker is what
+    an interrupted attempt of this same batch left behind, and is rewritten.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").format(fmt).save(path)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysentry.operators import alerts as A
 from paysentry.operators.reports import sliding_window_totals
 from paysentry.sources.messages import decode_alerts
+from paysentry.sources.tables import write_batch_output
 from paysentry.streaming.archive import decoded_messages, start_writer
 from paysentry.functions import strict_event_time
 
@@ -51,8 +52,8 @@ def alert_running_totals(alerts: DataFrame, sink: str, checkpoint: str,
 
     A global streaming aggregation keeps the three partial aggregates as state
     (combined map-side in each micro-batch); after every batch the updated
-    totals are written to ``sink/batch_id=<n>``, so a replayed batch rewrites
-    the same folder and a restart resumes from the checkpoint without counting
+    totals are written once to ``sink/batch_id=<n>``, so a replayed batch
+    changes nothing and a restart resumes from the checkpoint without counting
     a message twice.
     """
     decoded = decoded_alert_stream(alerts)
@@ -63,7 +64,7 @@ def alert_running_totals(alerts: DataFrame, sink: str, checkpoint: str,
         F.coalesce(F.max("fraud_probability") * F.lit(100.0), F.lit(0.0)).alias("max_probability_pct"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        A.with_kpi_text(batch).write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+        write_batch_output(A.with_kpi_text(batch), _batch_folder(sink, batch_id))
 
     return (start_writer(totals, checkpoint, trigger).outputMode("complete")
             .foreachBatch(write).start())
@@ -76,8 +77,8 @@ def monitor_alert_kpis(alerts: DataFrame, sink: str, checkpoint: str, last_n: in
     State is the latest ``last_n`` alerts, kept as a small table per batch
     under ``sink/latest``. Each micro-batch merges its own top-``last_n``
     (a distributed top-k) with the previous batch's state, writes the new
-    state and the KPIs (``sink/kpis``) under its batch id, so replays are
-    idempotent and restarts resume from the checkpoint.
+    state and the KPIs (``sink/kpis``) under its batch id once, so replays
+    change nothing and restarts resume from the checkpoint.
     """
     decoded = decoded_alert_stream(alerts).select(
         *A.ARRIVAL_ORDER, "amount", "fraud_probability")
@@ -89,9 +90,9 @@ def monitor_alert_kpis(alerts: DataFrame, sink: str, checkpoint: str, last_n: in
         previous = latest_batch(spark, state_root, before=batch_id)
         if previous is not None:
             merged = A.latest_alerts(previous.unionByName(merged), last_n)
-        merged.write.mode("overwrite").parquet(_batch_folder(state_root, batch_id))
+        write_batch_output(merged, _batch_folder(state_root, batch_id))
         latest = spark.read.parquet(_batch_folder(state_root, batch_id))
-        A.kpi_values(latest).write.mode("overwrite").parquet(_batch_folder(kpi_root, batch_id))
+        write_batch_output(A.kpi_values(latest), _batch_folder(kpi_root, batch_id))
 
     return start_writer(decoded, checkpoint, trigger).foreachBatch(write).start()
 
