@@ -101,20 +101,38 @@ def top_alerted_users(alerts: DataFrame, n: int = 20) -> DataFrame:
                       "max_probability")
 
 
-def alert_delay_quantiles(alerts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+#: Percentages asked of the quantile sketch: a grid fine enough that for any
+#: day with up to this many rows one grid point maps to each rank.
+QUANTILE_GRID = 2000
+
+
+def alert_delay_quantiles(alerts: DataFrame, accuracy: int = 10_000,
+                          quantiles: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
     """Per UTC arrival day: the number of alerts with a parsed event time and
     approximate 50th, 95th and 99th percentiles of their delay in seconds.
 
     ``percentile_approx`` merges mergeable sketches, so the aggregate combines
-    map-side; its rank error is at most ``1 / accuracy`` of the day's rows.
+    map-side whatever the day's size. The sketch answers percentage p with the
+    element of rank ceil(p n); asking it for a grid of percentages and picking,
+    per day, the grid point whose rank is the nearest rank round(q n) keeps the
+    answer within half a rank of q n on small days, and within 1/grid + 1/accuracy
+    of n on large ones.
     """
     event = strict_event_time("timestamp")
     delay = (F.unix_micros(F.col("broker_time")) - F.unix_micros(event)) / F.lit(1_000_000.0)
     rows = alerts.select(utc_date("broker_time").alias("day"), delay.alias("_d")).where(F.col("_d").isNotNull())
-    q = F.percentile_approx("_d", [0.5, 0.95, 0.99], accuracy)
-    return (rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
-                    F.col("_q")[2].alias("p99")))
+    grid = [i / QUANTILE_GRID for i in range(QUANTILE_GRID + 1)]
+    per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"),
+                                      F.percentile_approx("_d", grid, accuracy).alias("_g"))
+    n = F.col("n")
+
+    def pick(q: float):
+        rank = F.least(F.greatest(F.floor(F.lit(q) * n + F.lit(0.5)), F.lit(1)), n)
+        idx = F.floor(rank / n * F.lit(QUANTILE_GRID)).cast("int")
+        return F.element_at(F.col("_g"), idx + 1)
+
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    return per_day.select("day", "n", *[pick(q).alias(name) for q, name in zip(quantiles, names)])
 
 
 def latest_alerts(alerts: DataFrame, n: int | None = 50, order: list[str] | None = None) -> DataFrame:
