@@ -235,3 +235,39 @@ def backfill_archive_from_messages(spark: SparkSession, data_dir: str, archive_p
     dump = payment_messages(spark, data_dir)
     backfill_archive(spark, dump, archive_path)
     return backfill_archive(spark, dump, archive_path)
+
+
+# --- live traffic against training data --------------------------------------
+
+#: Offset that keeps message ids apart from archive ids (archive ids are
+#: non-negative; message ids are negative).
+_MESSAGE_ID_BASE = 1 << 40
+
+
+def live_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly count and 30-day average of every topic message, computed
+    in batch over one combined table: the distinct archive rows plus every
+    decoded message (each message one row, repeats included). These are the
+    features the live scorer sees with full history."""
+    decoded = decode_transactions(payment_messages(spark, data_dir))
+    message_id = -(F.col("kafka_partition").cast("long") * F.lit(_MESSAGE_ID_BASE) + F.col("kafka_offset")) - 1
+    messages = decoded.select(message_id.alias("tx_id"), "timestamp", "user_id", "amount", "merchant", "location",
+                              F.col("broker_time").alias("received_at"))
+    combined = distinct_transactions(spark, data_dir).unionByName(messages)
+    feats = FT.trailing_features(combined, rows_per_bucket=rows_per_bucket(spark)).where(F.col("tx_id") < 0)
+    part = F.floor((-F.col("tx_id") - 1) / F.lit(_MESSAGE_ID_BASE)).cast("int")
+    offset = (-F.col("tx_id") - 1) - part.cast("long") * F.lit(_MESSAGE_ID_BASE)
+    return feats.select(part.alias("kafka_partition"), offset.alias("kafka_offset"), "user_id", "amount",
+                        "user_tx_count_1h", "user_avg_amount_30d")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of the three model features: the archive's labelled
+    features (what the model was trained on) against the live topic's features
+    computed over full history."""
+    from paysentry.operators.drift import population_stability
+    from paysentry.operators.model import FEATURES
+
+    reference = labelled_feature_frame(spark, data_dir).select(*FEATURES)
+    current = live_message_features(spark, data_dir).select(*FEATURES)
+    return population_stability(cut_lineage(reference), cut_lineage(current), FEATURES)

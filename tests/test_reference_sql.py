@@ -44,6 +44,8 @@ CASES = {
                               ["kafka_partition", "kafka_offset"]),
     "backfill_archive_from_messages": (B.backfill_archive_from_messages, "archived_messages", ("decoded",),
                                        ["kafka_partition", "kafka_offset"]),
+    "live_message_features": (B.live_message_features, "live_message_features", ("decoded",),
+                              ["kafka_partition", "kafka_offset"]),
 }
 
 #: Jobs built on per-user ordered frames, also checked with tiny time buckets
