@@ -169,10 +169,6 @@ def trailing_distinct_count(archive: DataFrame, value_col: str, out: str,
                    .repartition(KEY, BUCKET).distinct())
     nxt = next_in_order(occurrences, [KEY, "_v"], "_sec", out="_next")
     end = F.least(F.col("_sec") + F.lit(seconds + 1), F.coalesce(F.col("_next"), F.col("_sec") + F.lit(seconds + 1)))
-    starts = nxt.select(KEY, WIDTH, SALTS, F.col("_sec").alias("_at"), F.lit(1).cast("long").alias("_w"),
-                        F.lit(None).cast("long").alias("tx_id"), F.lit(1).alias("_kind"), F.col("_v"))
-    ends = nxt.select(KEY, WIDTH, SALTS, end.alias("_at"), F.lit(-1).cast("long").alias("_w"),
-                      F.lit(None).cast("long").alias("tx_id"), F.lit(2).alias("_kind"), F.col("_v"))
     data = rows.select(KEY, WIDTH, SALTS, F.col("_sec").alias("_at"), F.lit(0).cast("long").alias("_w"),
                        "tx_id", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_v"), key_col)
     marks = [F.lit(None).cast("long").alias("tx_id"), F.lit(None).cast("string").alias(key_col)]
