@@ -199,10 +199,7 @@ def previous_transaction(archive: DataFrame, values: list[str], key_col: str = "
     """Distinct rows with ``_prev``: the user's previous timed row in order of
     (event time, tx_id), as a struct of ``_sec``, ``tx_id`` and ``values``."""
     rows = _deduped_timeline(archive, key_col, rows_per_bucket)
-    prev = previous_in_order(rows, ["_sec", "tx_id"], values, out="_prev")
-    untimed = rows.where(F.col(BUCKET) < 0).withColumn(
-        "_prev", F.lit(None).cast(prev.schema["_prev"].dataType))
-    return prev.unionByName(untimed)
+    return previous_in_order(rows, ["_sec", "tx_id"], values, out="_prev")
 
 
 def spend_velocity(archive: DataFrame, key_col: str = "user_id", seconds: int = HOUR_SECONDS,
@@ -210,14 +207,16 @@ def spend_velocity(archive: DataFrame, key_col: str = "user_id", seconds: int =
     """Per transaction: ``amount_sum_1h``, the finite amounts spent in the
     trailing frame (NULL if none), and ``seconds_since_last``, the gap in
     seconds to the user's previous timed transaction in (time, tx_id) order
-    (NULL for the first and for untimed rows)."""
+    (NULL for the first and for untimed rows).
+
+    The previous-row lookup runs on the frame totals' output, which is already
+    partitioned by (user, time bucket), so it adds no shuffle of the rows.
+    """
     spend = frame_totals(archive, {"spend": seconds}, key_col, rows_per_bucket).select(
-        "tx_id", KEY, BUCKET, key_col,
+        "tx_id", KEY, BUCKET, key_col, F.unix_seconds("tx_timestamp").alias("_sec"),
         F.when(F.col("_n_spend") > 0, F.col("_s_spend") / F.lit(100.0)).alias("amount_sum_1h"))
-    prev = previous_transaction(archive, [], key_col, rows_per_bucket).select(
-        "tx_id", KEY, BUCKET, (F.col("_sec") - F.col("_prev._sec")).alias("seconds_since_last"))
-    return spend.join(prev, on=["tx_id", KEY, BUCKET], how="inner").select(
-        "tx_id", key_col, "amount_sum_1h", "seconds_since_last")
+    return previous_in_order(spend, ["_sec", "tx_id"], [], out="_prev").select(
+        "tx_id", key_col, "amount_sum_1h", (F.col("_sec") - F.col("_prev._sec")).alias("seconds_since_last"))
 
 
 def merchant_diversity(archive: DataFrame, key_col: str = "user_id", seconds: int = THIRTY_DAYS_SECONDS,

@@ -137,18 +137,21 @@ def previous_in_order(rows: DataFrame, order: list[str], values: list[str],
     """Add ``out``: a struct of ``order`` and ``values`` from the previous row of
     the same key in ``order`` (NULL for a key's first row).
 
-    Only rows in non-negative buckets take part. The local ``lag`` runs per
-    (key, bucket); the first row of a bucket takes the last row of the key's
-    nearest earlier bucket from a one-row-per-bucket table.
+    Only rows in non-negative buckets take part; rows in negative buckets
+    (no order value) get NULL. The local ``lag`` runs per (key, bucket); the
+    first row of a bucket takes the last row of the key's nearest earlier
+    bucket from a one-row-per-bucket table. Rows are masked rather than
+    filtered, so every branch reads the same plan of ``rows`` and shares its
+    shuffle.
     """
     rec = F.struct(*[F.col(c) for c in order + values])
-    timed = rows.where(F.col(BUCKET) >= 0)
+    timed = F.col(BUCKET) >= 0
     w = Window.partitionBy(KEY, BUCKET).orderBy(*order)
-    local = timed.withColumn("_lag", F.lag(rec).over(w))
-    last = timed.groupBy(KEY, BUCKET).agg(F.max(rec).alias("_last"))
+    local = rows.withColumn("_lag", F.lag(rec).over(w))
+    last = rows.groupBy(KEY, BUCKET).agg(F.max(F.when(timed, rec)).alias("_last"))
     carry = last.select(KEY, BUCKET, F.lag("_last").over(Window.partitionBy(KEY).orderBy(BUCKET)).alias("_carry"))
-    joined = local.join(carry, on=[KEY, BUCKET], how="inner")
-    return joined.select(*rows.columns, F.coalesce("_lag", "_carry").alias(out))
+    joined = local.join(carry, on=[KEY, BUCKET], how="left")
+    return joined.select(*rows.columns, F.when(timed, F.coalesce("_lag", "_carry")).alias(out))
 
 
 def next_in_order(rows: DataFrame, group: list[str], order: str, out: str = "_next") -> DataFrame:
