@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paysentry.functions import amount_cents, rounded_mean, strict_event_time
 from paysentry.operators.ordering import (
+    BROADCAST_KEY_LIMIT,
     BUCKET,
     DEFAULT_ROWS_PER_BUCKET,
     KEY,
@@ -182,15 +183,20 @@ def trailing_distinct_count(archive: DataFrame, value_col: str, out: str,
               .repartition(KEY, BUCKET)
               .distinct())
     counted = keyed_running_totals(events, "_at", ["_w"]).where(F.col("_kind") == 0)
+    # Untimed rows share one frame per user: a one-row-per-user distinct count.
+    untimed_counts = (rows.where(F.col("_sec").isNull())
+                      .groupBy(KEY).agg(F.count_distinct(F.col(value_col)).alias("_untimed")))
+    value = F.when(F.col(BUCKET) >= 0, F.col("_cum__w")).otherwise(F.coalesce(F.col("_untimed"), F.lit(0)))
+    if untimed_counts.count() <= BROADCAST_KEY_LIMIT:
+        # Small enough to broadcast: one pass over the counted rows.
+        return counted.join(F.broadcast(untimed_counts), on=KEY, how="left").select(
+            "tx_id", KEY, BUCKET, key_col, value.cast("long").alias(out))
+    # Otherwise only the untimed rows (about 1% of the archive) are joined, so
+    # a hot user's timed rows never meet a shuffle join on the user alone.
     timed = counted.where(F.col(BUCKET) >= 0).select(
         "tx_id", KEY, BUCKET, key_col, F.col("_cum__w").alias(out))
-    # Untimed rows (about 1% of the archive) share one frame per user: join only
-    # them with a one-row-per-user distinct count.
-    untimed_counts = (rows.where(F.col("_sec").isNull())
-                      .groupBy(KEY).agg(F.count_distinct(F.col(value_col)).alias(out)))
-    untimed = counted.where(F.col(BUCKET) < 0).select("tx_id", KEY, BUCKET, key_col).join(
-        untimed_counts, on=KEY, how="left").select(
-        "tx_id", KEY, BUCKET, key_col, F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out))
+    untimed = counted.where(F.col(BUCKET) < 0).join(untimed_counts, on=KEY, how="left").select(
+        "tx_id", KEY, BUCKET, key_col, value.cast("long").alias(out))
     return timed.unionByName(untimed)
 
 

@@ -104,3 +104,17 @@ def test_single_frame_operators_agree_with_the_pair(spark):
     counts = {r.tx_id: r.user_tx_count_1h for r in trailing_count(df).collect()}
     avgs = {r.tx_id: r.user_avg_amount_30d for r in trailing_average(df).collect()}
     assert {k: (counts[k], avgs[k]) for k in both} == both
+
+
+def test_distinct_counts_without_broadcast(spark, monkeypatch):
+    import paysentry.operators.features as FT
+
+    rows = [(r[0], r[1], r[2], r[3], m) for r, m in zip(ROWS, ["x", "y", "x", None, "X", "x", "z", "x", "x", "y",
+                                                                "q", "q", "q"])]
+    df = spark.createDataFrame([(r[0], r[1], r[2], r[3], r[4], "l", None) for r in rows],
+                               "tx_id long, timestamp string, user_id string, amount double, merchant string, "
+                               "location string, received_at timestamp")
+    want = _brute(rows, 2, 2_592_000, lambda f: len({s[4] for s in f if s[4] is not None}))
+    monkeypatch.setattr(FT, "BROADCAST_KEY_LIMIT", 0)
+    got = {r.tx_id: r.merchant_count_30d for r in FT.merchant_diversity(df, rows_per_bucket=1).collect()}
+    assert got == want
