@@ -1,23 +1,80 @@
 """The operators of this package, applied to the tables of a data folder.
 
-Every job is a function of ``(spark, data_dir)`` and reads whole tables.
+Every job is a function of ``(spark, data_dir)`` and reads whole tables. Tokenizer
+files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm import near_duplicates
+from paysentry.llm import byte_pairs, near_duplicates, quality_classifier, quality_rules, token_counts
+from paysentry.llm.storage import stored
+from paysentry.llm.text_measures import measured
+
+#: Texts with more tokens don't fit one training sequence.
+SEQUENCE_TOKENS = 1024
+#: Documents whose key's checksum is divisible by this are held out of training.
+FOLDS = 5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies: texts whose
     fingerprints of 3-word shingles differ in at most 2 bits, directly or through
     other texts. To keep one text of each group, keep where the ids are equal."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"), 2, 3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is longer than a
+    training sequence, to plan a token budget before anything is encoded."""
+    documents = _table(spark, data_dir, "documents")
+    return documents.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(documents, _tokenizer("byte_bpe_50k.json")).alias("n_tokens"),
+    ).withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded for training and decoded again: digests of the token
+    ids and of the decoded bytes, to compare encodings and prove the round trip."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = documents.select("doc_id", byte_pairs.encoded(documents, ranks).alias("tokens"))
+    return tokens.select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(tokens, ranks), 256).alias("decoded_sha256"))
+
+
+def document_measures(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the measures of every text, stored for further use."""
+    return stored(documents.select("doc_id", measured(documents).alias("m")).select("doc_id", "m.*"), "text_measures")
+
+
+def document_quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in every document and whether to keep it."""
+    judged = quality_rules.judged(document_measures(_table(spark, data_dir, "documents")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "good_probability")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good text, learnt from the labels of
+    four documents in five; the others are held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    scored = quality_classifier.scored(document_measures(_table(spark, data_dir, "documents")), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
