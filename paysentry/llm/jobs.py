@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.llm import byte_pairs, near_duplicates, quality_classifier, quality_rules, token_counts
+from paysentry.llm import (
+    benchmark_overlap,
+    byte_pairs,
+    host_trust,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    shards,
+    spans,
+    token_counts,
+)
 from paysentry.llm.storage import stored
 from paysentry.llm.text_measures import measured
 
@@ -20,6 +32,12 @@ SEQUENCE_TOKENS = 1024
 #: Documents whose key's checksum is divisible by this are held out of training.
 FOLDS = 5
 
+#: Which parts of the web to take and to leave: host, start of the path, verdict.
+ADDRESS_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+                 ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+#: Bytes of text in a shard.
+SHARD_BYTES = 64 << 20
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -78,3 +96,43 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
     scored = quality_classifier.scored(document_measures(_table(spark, data_dir, "documents")), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl and keep each page: by the address rules, else by how much
+    trust and distrust its host gets over links."""
+    pages = host_trust.judged(_table(spark, data_dir, "pages"), ADDRESS_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or words that give it away, to see
+    what would be removed before training."""
+    found = personal_data.with_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(spans.written(spans.labelled(personal_data.KINDS)).cast("binary"), 256).alias("base_sha256"),
+                        spans.written(F.col("private")).alias("spans"))
+
+
+def documents_with_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and of
+    how many items, to keep test questions out of training."""
+    found = benchmark_overlap.with_overlap(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, to remove and revoke them."""
+    found = secrets.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    by_start = lambda labelled: F.array_sort(F.transform(labelled, lambda s: F.struct(
+        s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in secrets.KINDS],
+                        F.sha2(spans.written(by_start(spans.labelled(secrets.KINDS))).cast("binary"), 256).alias("base_sha256"),
+                        spans.written(by_start(F.col("secret"))).alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training shard of every document; no shard has more than 64 MiB of text."""
+    return shards.with_shards(_table(spark, data_dir, "documents"), SHARD_BYTES)

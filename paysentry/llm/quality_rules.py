@@ -3,8 +3,8 @@
 Each rule votes that a text is good (1) or bad (-1), or abstains (0). How far each
 rule can be trusted is not set by hand: expectation-maximisation estimates the
 accuracies from how the rules agree over all texts that fixed bounds on length
-and repetition leave open. A text is kept by its
-posterior probability of being good, not by passing every rule.
+and repetition leave open. A text is kept by its posterior probability of being
+good, not by passing every rule.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Texts with fewer words are rejected whatever the rules say.
 LEAST_WORDS = 10
+#: Shorter texts may hold little but a name or a number, so shares of marks tell nothing.
+TELLING_WORDS = 40
 #: Percentage of words in repeated windows above which a text is rejected.
 MOST_REPEATED = 20
 #: How much the starting beliefs about the rules count beside the texts.
@@ -42,12 +44,12 @@ def votes() -> dict[str, Column]:
     long_enough = F.col("n_words") >= LEAST_WORDS
     return {
         "few_symbols": _vote(symbols < 0.05, symbols > 0.2),
-        "mostly_letters": _vote(marks < 0.06, marks > 0.08),
+        "mostly_letters": _vote(marks < 0.06, (marks > 0.08) & (F.col("n_words") >= TELLING_WORDS)),
         "few_capitals": _vote(capitals < 0.2, capitals > 0.5),
         "own_lines": _vote((lines == 0) & (F.col("n_lines") > 3), lines > 0.3),
         "no_repeats": _vote((repeats < 0.05) & long_enough, repeats > 0.2),
         "usual_word_length": _vote(length.between(3, 10) & long_enough, (length < 2) | (length > 15)),
-        "sentences": _vote(ends.between(0.02, 0.35) & long_enough, long_enough & ((ends > 0.6) | (ends < 0.002))),
+        "sentences": _vote(ends.between(0.02, 0.35) & long_enough, (F.col("n_words") >= TELLING_WORDS) & ((ends > 0.6) | (ends < 0.002))),
         "few_digits": _vote((digits < 0.05) & long_enough, digits > 0.3),
     }
 
