@@ -57,9 +57,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ids, the byte offsets where tokens end, and their number."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    tokens = docs.select("doc_id", byte_pairs.encoded(docs, ranks).alias("tokens"))
-    return tokens.select("doc_id", F.col("tokens.ids").alias("token_ids"), F.col("tokens.ends").alias("token_ends"),
-                         F.size("tokens.ids").alias("n_tokens"))
+    return byte_pairs.with_tokens(docs.select("doc_id", "text"), ranks).select(
+        "doc_id", "token_ids", "token_ends", F.size("token_ids").alias("n_tokens"))
 
 
 STAGES = [

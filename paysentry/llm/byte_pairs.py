@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from paysentry.llm.pieces import split
 
 #: Encoded pieces that a Python worker remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Texts that are encoded or decoded at a time.
+ROWS = 200
 #: Pieces up to this length are merged by going over all pairs each time.
 SHORT_PIECE = 100
 NO_RANK = 1 << 60
@@ -95,7 +97,7 @@ class BytePairs:
                 known[piece] = self._encode_piece(piece)
             found[number].append(b"".join(map(known.__getitem__, pieces)))
         ids = [np.frombuffer(b"".join(parts), np.int32) for parts in found]
-        return ids, [np.cumsum(self.lengths[own]) for own in ids]
+        return ids, [np.cumsum(self.lengths[own], dtype=np.int32) for own in ids]
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
         """The bytes of tokens ``ids`` that end at ``ends``."""
@@ -125,27 +127,46 @@ class Vocabulary:
         return _BUILT[self.name]
 
 
-def encoded(documents: DataFrame, ranks_path: str, text: str = "text") -> Column:
-    """Column ``text`` as tokens of the rank file at ``ranks_path``: a struct of
-    ``ids`` and ``ends``, the byte offsets in the text at which the tokens end.
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *arrays]).astype(np.int32))
+
+
+def _with_columns(df: DataFrame, added: dict[str, str], make: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """``df`` with columns that ``make`` gives for a few rows at a time, so that a
+    worker never holds the tokens of a whole batch. Columns of these names are replaced."""
+    df = df.drop(*added)
+    names = [*df.columns, *added]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                yield pa.RecordBatch.from_arrays([*rows.columns, *make(rows)], names=names)
+
+    schema = StructType(df.schema.fields + [StructField(n, _parse_datatype_string(t)) for n, t in added.items()])
+    return df.mapInArrow(work, schema)
+
+
+def with_tokens(documents: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``documents`` with column ``text`` as tokens of the rank file at ``ranks_path``:
+    ``token_ids``, and ``token_ends``, the byte offsets in the text at which they end.
     NULL and empty texts have no tokens."""
     vocabulary = Vocabulary(documents.sparkSession, ranks_path, BytePairs)
 
-    @F.pandas_udf("ids array<int>, ends array<bigint>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids, ends = vocabulary.tables().encode(texts.fillna("").tolist())
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "ends": pd.Series(ends, dtype=object)})
+    def encode(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [_lists(found) for found in vocabulary.tables().encode([t or "" for t in rows.column(text).to_pylist()])]
 
-    return encode(documents[text])
+    return _with_columns(documents, {"token_ids": "array<int>", "token_ends": "array<int>"}, encode)
 
 
-def decoded(documents: DataFrame, ranks_path: str, tokens: str = "tokens") -> Column:
-    """The bytes (``binary``) of column ``tokens`` as ``encoded`` makes it."""
-    vocabulary = Vocabulary(documents.sparkSession, ranks_path, BytePairs)
+def with_decoded(tokens: DataFrame, ranks_path: str) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that ``token_ids`` and ``token_ends`` stand
+    for: the UTF-8 text again. NULL has no bytes."""
+    vocabulary = Vocabulary(tokens.sparkSession, ranks_path, BytePairs)
 
-    @F.pandas_udf("binary")
-    def decode(rows: pd.DataFrame) -> pd.Series:
-        tables = vocabulary.tables()
-        return pd.Series(list(map(tables.decode, rows["ids"], rows["ends"])), dtype=object)
+    def decode(rows: pa.RecordBatch) -> list[pa.Array]:
+        arrays = lambda name: [np.asarray(v.values) if v.is_valid else np.empty(0, np.int32) for v in rows.column(name)]
+        return [pa.array(map(vocabulary.tables().decode, arrays("token_ids"), arrays("token_ends")), pa.binary())]
 
-    return decode(documents[tokens])
+    return _with_columns(tokens, {"decoded": "binary"}, decode)

@@ -69,12 +69,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded for training and decoded again: digests of the token
     ids and of the decoded bytes, to compare encodings and prove the round trip."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = documents.select("doc_id", byte_pairs.encoded(documents, ranks).alias("tokens"))
-    return tokens.select(
-        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("tokens.ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(tokens, ranks), 256).alias("decoded_sha256"))
+    tokens = byte_pairs.with_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_pairs.with_decoded(tokens, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_measures(documents: DataFrame) -> DataFrame:

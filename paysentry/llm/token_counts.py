@@ -20,7 +20,7 @@ from paysentry.llm.byte_pairs import REMEMBERED, Vocabulary, merge_pairs
 from paysentry.llm.pieces import split
 
 #: States that a Python worker keeps at most; beyond that it compiles them anew.
-MOST_STATES = 200_000
+MOST_STATES = 80_000
 
 
 def byte_symbols() -> dict[str, int]:
