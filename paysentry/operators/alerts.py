@@ -7,7 +7,7 @@ training, from the deterministic stand-in score
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.functions import (
@@ -15,7 +15,6 @@ from paysentry.functions import (
     money_text,
     percent_text,
     risk_level,
-    risk_percent,
     shortest_percent_text,
     standin_probability,
     strict_event_time,
@@ -48,12 +47,12 @@ def alert_payload(scored: DataFrame, id_cols: list[str] | None = None) -> DataFr
                          F.col("is_fraud").cast("int").alias("is_fraud"))
 
 
-def transaction_verdicts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Every transaction marked ``ALERT`` or ``CLEAN`` with its stand-in risk as
-    a two-decimal percentage."""
+def transaction_verdicts(scored: DataFrame, threshold: float = 0.5, risk: Column | None = None) -> DataFrame:
+    """Every transaction marked ``ALERT`` or ``CLEAN`` with its risk as a two-decimal
+    percentage: the fraud probability, unless ``risk`` gives an exact form of it."""
     verdict = F.when(F.col("fraud_probability") > F.lit(threshold), F.lit("ALERT")).otherwise(F.lit("CLEAN"))
     return scored.select("tx_id", "user_id", "amount", verdict.alias("verdict"),
-                         risk_percent("amount").alias("risk_pct"))
+                         (F.round(F.col("fraud_probability") * 100, 2) if risk is None else risk).alias("risk_pct"))
 
 
 def alert_risk_levels(alerts: DataFrame, high: float = 0.9, alert: float = 0.5) -> DataFrame:

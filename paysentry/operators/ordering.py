@@ -40,6 +40,8 @@ KEY = "_key"
 BUCKET = "_bucket"
 WIDTH = "_width"
 SALTS = "_salts"
+#: The first second of year 0, before any time that can be parsed.
+FIRST_SECOND = -62_167_219_200
 
 
 def surrogate_key(col: Column | str) -> Column:
@@ -54,18 +56,26 @@ def surrogate_key(col: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("1"), c), F.lit("0"))
 
 
-def heavy_keys(df: DataFrame, key: str, order: str, rows_per_bucket: int) -> DataFrame:
-    """Keys with more than ``rows_per_bucket`` rows, with the bucket width (in
-    order units) that gives about ``rows_per_bucket`` rows per bucket, and the
-    number of salt buckets for their rows without an order value."""
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(order).alias("_nt"),
-        F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+def heavy_keys(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket).select(key)
+
+
+def bucket_widths(df: DataFrame, key: str, order: str, rows_per_bucket: int) -> DataFrame:
+    """For each key of ``df``, the bucket width (in order units) and the number of
+    salt buckets for rows without an order value.
+
+    The width is the narrowest range that holds a tenth of the key's rows, in
+    proportion to the rows wanted per bucket. Neither a few far-off times nor a
+    burst can therefore crowd the key's rows into few buckets.
+    """
+    tenths = F.percentile_approx(order, [i / 10 for i in range(11)], F.lit(1000))
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.count(order).alias("_nt"), tenths.alias("_cuts"))
+    spans = F.zip_with(F.slice("_cuts", 2, 10), F.slice("_cuts", 1, 10), lambda high, low: high - low + 1)
     r = F.lit(rows_per_bucket)
-    width = F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo") + 1) * r / F.greatest(F.col("_nt"), F.lit(1))))
+    width = F.greatest(F.lit(1), F.floor(F.array_min(spans) * 10 * r / F.greatest(F.col("_nt"), F.lit(1))))
     salts = F.greatest(F.lit(1), F.ceil((F.col("_n") - F.col("_nt")) / r))
-    return stats.where(F.col("_n") > r).select(
-        key, width.cast("long").alias(WIDTH), salts.cast("long").alias(SALTS))
+    return stats.select(key, F.coalesce(width, F.lit(1)).cast("long").alias(WIDTH), salts.cast("long").alias(SALTS))
 
 
 def attach_bucket_widths(df: DataFrame, key: str, order: str,
@@ -77,26 +87,28 @@ def attach_bucket_widths(df: DataFrame, key: str, order: str,
     measured first: empty means no join at all, up to ``broadcast_limit`` rows
     it is broadcast, and beyond that it is joined with a shuffle.
     """
-    heavy = heavy_keys(df, key, order, rows_per_bucket)
+    heavy = heavy_keys(df, key, rows_per_bucket)
     n_heavy = heavy.count()
     if n_heavy == 0:
         return df.withColumn(WIDTH, F.lit(None).cast("long")).withColumn(SALTS, F.lit(None).cast("long"))
-    side = F.broadcast(heavy) if n_heavy <= broadcast_limit else heavy
-    return df.join(side, on=key, how="left")
+    small = (lambda side: F.broadcast(side)) if n_heavy <= broadcast_limit else (lambda side: side)
+    widths = bucket_widths(df.select(key, order).join(small(heavy), on=key), key, order, rows_per_bucket)
+    return df.join(small(widths), on=key, how="left")
 
 
 def bucket_of(order: Column, salt_source: Column) -> Column:
     """The time bucket of an order value under the row's key width.
 
     Light keys: 0 for every row with an order value. Heavy keys:
-    ``floor(order / width)``. Rows without an order value: negative buckets,
+    ``floor(order / width)``, counted from the first second of year 0 so that no
+    time has a negative bucket. Rows without an order value: negative buckets,
     salted by ``salt_source`` across the key's salt count.
     """
     salt = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(salt_source), F.col(SALTS)))
     bucket = (F.when(order.isNull(), F.lit(-1) - salt)
               .when(F.col(WIDTH).isNull(), F.lit(0))
-              .otherwise(F.floor(order / F.col(WIDTH)))).cast("long")
+              .otherwise(F.floor((order - F.lit(FIRST_SECOND)) / F.col(WIDTH)))).cast("long")
     return F.coalesce(bucket, F.lit(0).cast("long"))
 
 

@@ -10,6 +10,9 @@ from paysentry.functions import finite_amount, strict_event_time, utc_date
 #: Reject reasons, in the order they are tested.
 REJECT_REASONS = ["missing_user", "bad_time", "bad_amount", "repeated_tx_id"]
 
+#: A text of nothing but white space of any kind, no-break spaces included.
+BLANK = r"^[\s\p{Z}\x{85}]*\z"
+
 
 def clean_transactions(archive: DataFrame, order_col: str = "received_at") -> DataFrame:
     """Add ``reject_reason``: the first failing check, or NULL for a valid row.
@@ -24,7 +27,7 @@ def clean_transactions(archive: DataFrame, order_col: str = "received_at") -> Da
     partitions stay small whatever the skew in users.
     """
     first_copy = F.row_number().over(Window.partitionBy("tx_id").orderBy(order_col)) == 1
-    reason = (F.when(F.col("user_id").isNull() | (F.trim(F.col("user_id")) == ""), F.lit("missing_user"))
+    reason = (F.when(F.col("user_id").isNull() | F.col("user_id").rlike(BLANK), F.lit("missing_user"))
               .when(strict_event_time("timestamp").isNull(), F.lit("bad_time"))
               .when(finite_amount("amount").isNull(), F.lit("bad_amount"))
               .when(~first_copy, F.lit("repeated_tx_id")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysentry.functions import proxy_average, strict_event_time
+from paysentry.functions import proxy_average, risk_percent, strict_event_time
 from paysentry.operators import alerts as A
 from paysentry.operators import evaluation as E
 from paysentry.operators import features as FT
@@ -19,7 +19,7 @@ from paysentry.operators.model import class_balance, stratified_split
 from paysentry.plans.feature_jobs import archive, labelled_feature_frame, rows_per_bucket
 from paysentry.session import cut_lineage, work_folder
 from paysentry.sources.messages import decode_alerts, decode_transactions, encode_transactions
-from paysentry.sources.tables import read_history, read_messages, table_path, write_table
+from paysentry.sources.tables import read_history, read_messages, read_replaced, replace_table, table_path, write_table
 
 
 def payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,12 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_path: str | None
 
 def archive_compaction_dedup(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Compact the archive to one row per ``tx_id``, written partitioned by
-    event date; rerunning overwrites it with the same table."""
+    event date; a rerun puts a new version of the table in its place."""
     out_path = out_path or work_folder(spark, "compacted_archive")
     compacted = Q.compact_archive(archive(spark, data_dir))
-    write_table(compacted, out_path, partition_by=["event_date"])
+    replace_table(compacted, out_path, partition_by=["event_date"])
     cols = ["tx_id", "timestamp", "user_id", "amount", "merchant", "location", "received_at", "event_date"]
-    return read_history(spark, out_path).select(*cols)
+    return read_replaced(spark, out_path).select(*cols)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,8 @@ def standin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standin_transaction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction marked ALERT or CLEAN under the stand-in score."""
-    return A.transaction_verdicts(A.with_standin_score(distinct_transactions(spark, data_dir)))
+    return A.transaction_verdicts(A.with_standin_score(distinct_transactions(spark, data_dir)),
+                                  risk=risk_percent("amount"))
 
 
 def standin_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

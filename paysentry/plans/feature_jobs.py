@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysentry.operators.labels import labelled_features
 from paysentry.operators.ordering import DEFAULT_ROWS_PER_BUCKET
 from paysentry.session import work_folder
-from paysentry.sources.tables import read_history, table_path, write_table
+from paysentry.sources.tables import read_history, read_replaced, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,8 @@ def build_labelled_features(spark: SparkSession, data_dir: str, out_path: str |
     written table.
     """
     out_path = out_path or work_folder(spark, "labelled_features")
-    write_table(labelled_feature_frame(spark, data_dir), out_path)
-    written = read_history(spark, out_path)
+    replace_table(labelled_feature_frame(spark, data_dir), out_path)
+    written = read_replaced(spark, out_path)
     for row in written.orderBy("tx_id").limit(10).collect():
         log.info("feature preview: %s", row.asDict())
     return written

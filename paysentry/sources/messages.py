@@ -22,7 +22,7 @@ from paysentry.sources.schemas import (
 )
 
 # The decoder settings: keep partial records, accept NaN/Infinity tokens.
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def _decoded(value: Column, schema: T.StructType) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +75,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the new version of the table at ``path``.
+
+    Each version is a folder of its own below ``path``, and readers take the latest
+    complete one (``read_replaced``), so they see the old table until the new one is
+    fully written. Old versions stay until their owner removes them.
+    """
+    write_table(df, f"{path.rstrip('/')}/version-{time.time_ns():020d}", partition_by)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table that ``replace_table`` wrote."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    versions = sorted((e.getPath().toString() for e in entries if e.getPath().getName().startswith("version-")), reverse=True)
+    complete = next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)
+    if complete is None:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return spark.read.parquet(complete)
+
+
 def write_batch_output(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one micro-batch's output folder exactly once.
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysentry.sources.messages import decode_transactions
 from paysentry.sources.schemas import TRANSACTION_FIELDS
+from paysentry.sources.tables import path_exists
 
 #: Columns of the message archive, in order.
 MESSAGE_ARCHIVE_COLUMNS = ["kafka_partition", "kafka_offset", *TRANSACTION_FIELDS]
@@ -30,18 +31,32 @@ def start_writer(df: DataFrame, checkpoint: str, trigger: dict | None = None, qu
 
 def archive_transaction_stream(messages: DataFrame, archive_path: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Decode every message of a transaction stream and append it to a Parquet
-    archive partitioned by topic partition.
+    """Decode every message of a transaction stream and merge it into the message
+    archive.
 
-    The file sink commits each micro-batch atomically and records it in its
-    metadata log, and the checkpoint records the consumed offsets, so after a
-    stop the archive resumes where it left off with no message lost or
-    written twice.
+    Each micro-batch is merged by its keys like a backfill, so both can write to one
+    archive, and a batch that is run again after a failure adds only what is missing.
     """
-    decoded = decoded_messages(messages)
-    return (start_writer(decoded, checkpoint, trigger)
-            .format("parquet").outputMode("append").partitionBy("kafka_partition")
-            .option("path", archive_path).start())
+    return (start_writer(decoded_messages(messages), checkpoint, trigger)
+            .foreachBatch(lambda batch, _: merge_messages(batch, archive_path)).start())
+
+
+def merge_messages(decoded: DataFrame, archive_path: str) -> None:
+    """Append the rows of ``decoded`` whose (partition, offset) the archive lacks.
+
+    Only archived offsets within the range of the new ones are read and joined;
+    files are never rewritten.
+    """
+    spark = decoded.sparkSession
+    new = decoded.select(*MESSAGE_ARCHIVE_COLUMNS)
+    if path_exists(spark, archive_path):
+        first, last = new.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        if first is None:
+            return
+        present = (spark.read.schema(new.schema).parquet(archive_path)
+                   .where(F.col("kafka_offset").between(first, last)).select("kafka_partition", "kafka_offset"))
+        new = new.join(present, on=["kafka_partition", "kafka_offset"], how="left_anti")
+    new.select(*MESSAGE_ARCHIVE_COLUMNS).write.mode("append").partitionBy("kafka_partition").parquet(archive_path)
 
 
 def read_message_archive(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -51,26 +66,7 @@ def read_message_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def backfill_archive(spark: SparkSession, dump: DataFrame, archive_path: str) -> DataFrame:
     """Merge a batch dump of the topic into the message archive keyed by
-    (partition, offset): present keys are left as they are, new keys are
-    appended. Rerunning it, or running it over messages the stream job has
-    already archived, changes nothing. Returns the archive after the merge.
-
-    The merge is an anti-join on the key (a shuffle join; the optimizer may
-    broadcast a small side) followed by an append, so existing files are never
-    rewritten.
-    """
-    decoded = decoded_messages(dump).select(*MESSAGE_ARCHIVE_COLUMNS)
-    try:
-        existing = spark.read.parquet(archive_path).select("kafka_partition", "kafka_offset")
-        new_rows = decoded.join(existing, on=["kafka_partition", "kafka_offset"], how="left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        new_rows = decoded
-    new_rows.write.mode("append").partitionBy("kafka_partition").parquet(archive_path)
+    (partition, offset). Rerunning it, or running it over messages the stream job has
+    already archived, changes nothing. Returns the archive after the merge."""
+    merge_messages(decoded_messages(dump), archive_path)
     return read_message_archive(spark, archive_path)
-
-
-def message_archive_keys(archive: DataFrame) -> DataFrame:
-    """The (partition, offset) keys of an archive, for audits."""
-    return archive.select(F.col("kafka_partition"), F.col("kafka_offset"))

@@ -26,10 +26,9 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("paysentry-tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false",
+                                  "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
