@@ -159,7 +159,7 @@ def test_personal_data_and_revealing_words(spark):
 def test_secrets_of_known_and_unknown_form(spark):
     rng = np.random.default_rng(5)
     key = lambda n, chars: "".join(rng.choice(list(chars), n))
-    texts = [f'{_sentence(i)} token = "{key(40, "0123456789abcdef")}" {_sentence(50 + i)} commonidentifier{i}' for i in range(60)]
+    texts = [f'{_sentence(i)} token = "{key(40, "0123456789abcdef")}" {_sentence(50 + i)} common{i}identifier{i * 7}name{i * 13}x' for i in range(60)]
     texts += [f"see {key(31, '0123456789abcdef')} there", "password: short", None, ""]
     rows = {r.doc_id: r for r in secrets.with_secrets(_documents(spark, texts)).collect()}
     assert all(len(rows[i].assign) == 1 and len(rows[i].hex) == 1 and not rows[i].random for i in range(60))
