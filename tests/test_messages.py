@@ -34,6 +34,26 @@ def test_decoding_never_drops_a_row(spark):
     assert got[11].user_id == " été " and got[11].location == "Łódź"
 
 
+def test_fields_of_the_wrong_type_are_null(spark):
+    # Made-up payloads, each with the user and the amount expected from it.
+    cases = [('{"user_id":true,"amount":true}', None, None), ('{"user_id":{"a":1},"amount":[1]}', None, None),
+             ('{"user_id":["a"],"amount":{}}', None, None), ('{"user_id":"a","amount":"NaN"}', "a", None),
+             ('{"user_id":"a","amount":"Infinity"}', "a", None), ('{"user_id":1.50,"amount":1.50}', "1.50", 1.5),
+             ('{"user_id":1e3,"amount":1e3}', "1e3", 1000.0), ('{"x":{"user_id":2},"user_id":-7.0}', "-7.0", None),
+             ("{'user_id':'a','amount':1}", None, None), ('{"user_id":"a","amount":1} tail', None, None),
+             ('{"user_id":"a","amount":1}{"user_id":"b"}', None, None), ('{"user_id":"a"},{"user_id":"b"}', None, None),
+             (' {"user_id" : "1.50" , "amount" : 12345678901234567890123 } ', "1.50", 12345678901234567890123.0),
+             ('{"user_id":"a","amount":1', None, None), ('{"user_id":"a","amount":0.1}', "a", 0.1)]
+    got = decode_transactions(_messages(spark, [c[0] for c in cases])).orderBy("kafka_offset").collect()
+    assert [(r.user_id, r.amount) for r in got] == [c[1:] for c in cases]
+
+
+def test_whole_number_fields_take_no_fractions(spark):
+    payloads = ['{"is_fraud":1}', '{"is_fraud":1.5}', '{"is_fraud":"1"}', '{"is_fraud":3000000000}', '{"is_fraud":true}']
+    got = decode_alerts(_messages(spark, payloads)).orderBy("kafka_offset").collect()
+    assert [r.is_fraud for r in got] == [1, None, None, None, None]
+
+
 def test_alert_decoding_keeps_none_text(spark):
     payload = ('{"timestamp":"2026-06-01 00:00:00","user_id":"None","amount":NaN,"merchant":"None",'
                '"location":"x","fraud_probability":0.962,"is_fraud":1}')
