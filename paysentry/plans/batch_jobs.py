@@ -12,8 +12,10 @@ from paysentry.functions import proxy_average, risk_percent, strict_event_time
 from paysentry.operators import alerts as A
 from paysentry.operators import evaluation as E
 from paysentry.operators import features as FT
+from paysentry.operators import outcomes as O
 from paysentry.operators import quality as Q
 from paysentry.operators import reports as R
+from paysentry.operators.bursts import velocity_bursts
 from paysentry.operators.labels import LABEL
 from paysentry.operators.model import class_balance, stratified_split
 from paysentry.plans.feature_jobs import archive, labelled_feature_frame, rows_per_bucket
@@ -272,3 +274,23 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reference = labelled_feature_frame(spark, data_dir).select(*FEATURES)
     current = live_message_features(spark, data_dir).select(*FEATURES)
     return population_stability(cut_lineage(reference), cut_lineage(current), FEATURES)
+
+
+# --- bursts and outcomes -------------------------------------------------------
+
+def user_velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of four or more payments within minutes that end in a large amount, the
+    pattern of a stolen card that is tried out and then emptied."""
+    return velocity_bursts(archive(spark, data_dir), rows_per_bucket(spark))
+
+
+def fraud_losses_caught(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much of the fraud that cardholders reported had been alerted."""
+    return O.fraud_losses_caught(archive(spark, data_dir), read_history(spark, table_path(data_dir, "alert_history")),
+                                 read_history(spark, table_path(data_dir, "chargebacks")))
+
+
+def alert_precision_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether alerts of a higher risk level are right more often."""
+    return O.alert_precision(read_history(spark, table_path(data_dir, "alert_history")),
+                             labelled_feature_frame(spark, data_dir))

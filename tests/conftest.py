@@ -42,7 +42,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB over the folder's tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for table in ("payments", "payment_messages", "alert_messages"):
+    for table in ("payments", "payment_messages", "alert_messages", "alert_history", "chargebacks"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con.execute(sql).df()
 

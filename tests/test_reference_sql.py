@@ -46,11 +46,15 @@ CASES = {
                                        ["kafka_partition", "kafka_offset"]),
     "live_message_features": (B.live_message_features, "live_message_features", ("decoded",),
                               ["kafka_partition", "kafka_offset"]),
+    "user_velocity_bursts": (B.user_velocity_bursts, "velocity_bursts", (), ["last_tx_id"]),
+    "fraud_losses_caught": (B.fraud_losses_caught, "fraud_losses_caught", (), ["day"]),
+    "alert_precision_by_risk_level": (B.alert_precision_by_risk_level, "alert_precision", ("features",), ["risk_level"]),
 }
 
 #: Jobs built on per-user ordered frames, also checked with tiny time buckets
 #: so that every user is split (the path a very hot user takes).
-SPLIT_PATH = ["labelled_features", "merchant_diversity_30d", "location_variance_30d", "user_spend_velocity_1h"]
+SPLIT_PATH = ["labelled_features", "merchant_diversity_30d", "location_variance_30d", "user_spend_velocity_1h",
+              "user_velocity_bursts"]
 
 
 def _check(spark, folder: str, name: str) -> None:
