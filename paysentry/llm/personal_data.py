@@ -63,9 +63,9 @@ def revealing_words(found: DataFrame, least_texts: int = 3, threshold: float = 0
     texts = found.select(F.approx_count_distinct("text_key", 0.01)).first()[0]
     total = F.greatest(F.lit(texts), F.col("entity_texts") + 1)
     disclosed = F.log(total * F.col("texts") / (F.col("word_texts") * F.col("entity_texts"))) / F.log(total / F.col("entity_texts"))
-    revealing = (together.join(occurrences.groupBy("word").agg(F.count("*").alias("word_texts")), "word")
-                 .where(disclosed >= threshold).select("word").distinct())
-    return occurrences.join(revealing, "word").groupBy("text_key").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    revealing = stored(together.join(occurrences.groupBy("word").agg(F.count("*").alias("word_texts")), "word")
+                       .where(disclosed >= threshold).select("word").distinct(), "revealing_terms")
+    return occurrences.join(broadcast_if_small(revealing), "word").groupBy("text_key").agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
 def _words_beside(found: DataFrame) -> DataFrame:
