@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysentry.sources.messages import decode_transactions
+from paysentry.sources.messages import decode_identified_transactions, decode_transactions
 from paysentry.sources.schemas import TRANSACTION_FIELDS
 from paysentry.sources.tables import path_exists
 
 #: Columns of the message archive, in order.
 MESSAGE_ARCHIVE_COLUMNS = ["kafka_partition", "kafka_offset", *TRANSACTION_FIELDS]
 
+#: Order in which messages of a topic arrive.
+ARRIVAL = ["broker_time", "kafka_partition", "kafka_offset"]
+
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Topic messages decoded into the archive layout, malformed ones kept as
@@ -70,3 +73,33 @@ def backfill_archive(spark: SparkSession, dump: DataFrame, archive_path: str) ->
     already archived, changes nothing. Returns the archive after the merge."""
     merge_messages(decoded_messages(dump), archive_path)
     return read_message_archive(spark, archive_path)
+
+
+def archive_payment_stream(messages: DataFrame, archive_path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Archive a stream of transactions that carry their producer's ``message_id``, so
+    that every payment lands once however often its producer sent it."""
+    return (start_writer(decode_identified_transactions(messages, ARRIVAL), checkpoint, trigger)
+            .foreachBatch(lambda batch, _: merge_payments(batch, archive_path)).start())
+
+
+def merge_payments(decoded: DataFrame, archive_path: str) -> None:
+    """Append the first message of each ``message_id`` that the archive lacks, and every
+    message without an id whose (partition, offset) it lacks.
+
+    Running a batch again adds nothing. Only archived rows within the batch's range
+    of ids, or of offsets, are read.
+    """
+    spark = decoded.sparkSession
+    others = [c for c in decoded.columns if c not in (*ARRIVAL, "message_id")]
+    first = F.min(F.struct(*ARRIVAL, *others)).alias("first")
+    named = decoded.where("message_id IS NOT NULL").groupBy("message_id").agg(first).select("message_id", "first.*")
+    nameless = decoded.where("message_id IS NULL").select(*named.columns)
+    if path_exists(spark, archive_path):
+        archived = spark.read.schema(named.schema).parquet(archive_path)
+        ids = decoded.agg(F.min("message_id"), F.max("message_id")).first()
+        offsets = decoded.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        named = named.join(archived.where(F.col("message_id").between(*ids)), "message_id", "left_anti")
+        nameless = nameless.join(archived.where(F.col("message_id").isNull() & F.col("kafka_offset").between(*offsets)),
+                                 ["kafka_partition", "kafka_offset"], "left_anti")
+    named.unionByName(nameless).write.mode("append").parquet(archive_path)

@@ -56,6 +56,21 @@ def test_archive_resumes_without_loss_or_repeat(spark, scratch):
     assert keys.count() == 5 and keys.distinct().count() == 5
 
 
+def test_payment_archive_leaves_out_retries(spark, scratch):
+    source, out, ck = f"{scratch}/src", f"{scratch}/payments", f"{scratch}/ck"
+    # Made-up payments: sent again in the same batch and after a restart; equal but separate; without an id.
+    a, b = _tx("2026-01-01 00:00:00", "A", 1.0), _tx("2026-01-01 00:00:00", "A", 1.0)
+    first = [{"message_id": 7, **a}, {"message_id": 7, **a, "amount": 2.0}, {"message_id": 8, **b}, a, {"message_id": "9", **a}]
+    for start, batch in ((0, first), (5, [{"message_id": 7, **a, "amount": 3.0}, {"message_id": 10, **b}, a])):
+        _write_batch(spark, source, start, batch)
+        SA.archive_payment_stream(read_message_stream(spark, source), out, ck).awaitTermination()
+    got = spark.read.parquet(out).select("kafka_offset", "message_id", "amount").orderBy("kafka_offset").collect()
+    assert [tuple(r) for r in got] == [(0, 7, 1.0), (2, 8, 1.0), (3, None, 1.0), (4, None, 1.0), (6, 10, 1.0), (7, None, 1.0)]
+    again = spark.read.parquet(out)
+    SA.merge_payments(spark.createDataFrame(again.collect(), again.schema), out)
+    assert spark.read.parquet(out).count() == 6
+
+
 def test_exact_stream_features_equal_batch(spark, scratch):
     source, out, ck = f"{scratch}/src", f"{scratch}/features", f"{scratch}/ck"
     rows = [_tx("2026-01-01 00:00:00", "A", 100.0), _tx("2026-01-01 01:00:00", "A", 100.0),
