@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.llm.components import connected_components
-from paysentry.llm.storage import stored
+from paysentry.llm.storage import joined_by_frequency, stored
 
 #: Seed of the shingle hashes.
 SEED = 42
@@ -74,14 +74,15 @@ def near_duplicate_groups(documents: DataFrame, max_distance: int = 2, shingle_w
     """
     prints = stored(documents.select(F.col(key).alias("id"), with_fingerprints(documents, text, shingle_words)
                                      .alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct_fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")),
+                      "distinct_fingerprints")
     roots = connected_components(links_between(distinct.select("fingerprint"), max_distance))
     linked = roots.join(distinct, F.col("node") == F.col("fingerprint")).select("fingerprint", "root", "first_id")
     groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = linked.join(groups, "root").select("fingerprint", F.col("component_id").alias("linked_id"))
-    components = distinct.join(grouped, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return prints.join(components, "fingerprint", "left").select(F.col("id").alias(key), "fingerprint", "component_id")
+    components = stored(distinct.join(grouped, "fingerprint", "left").select(
+        "fingerprint", "copies", F.coalesce("linked_id", "first_id").alias("component_id")), "fingerprint_components")
+    return joined_by_frequency(prints, components, ["fingerprint"], "copies").select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def links_between(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -90,8 +91,8 @@ def links_between(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     blocks = stored(fingerprints.select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("blocks"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
         for i, mask in enumerate(_block_masks(max_distance))])).alias("share")).select("fingerprint", "share.*"), "blocks")
-    sizes = blocks.groupBy("blocks", "bits").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(blocks.join(sizes, ["blocks", "bits"]), "shared_blocks")
+    sizes = stored(blocks.groupBy("blocks", "bits").agg(F.count("*").alias("size")), "block_sizes")
+    shared = stored(joined_by_frequency(blocks, sizes, ["blocks", "bits"], "size").where("size > 1"), "shared_blocks")
     few = shared.where(F.col("size") <= PAIRED_BUCKET)
     pairs = (few.withColumnRenamed("fingerprint", "a")
              .join(few.withColumnRenamed("fingerprint", "b"), ["blocks", "bits"])

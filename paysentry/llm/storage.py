@@ -23,3 +23,17 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most
     ``most_rows`` rows; beyond that the join shuffles, with the same result."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def joined_by_frequency(rows: DataFrame, lookup: DataFrame, keys: list[str], frequency: str, most_frequent: int = 10_000) -> DataFrame:
+    """Inner join of the stored tables ``rows`` and ``lookup`` on ``keys``, with no task
+    that gets all rows of a very frequent key.
+
+    ``lookup`` has one row for each key and says in ``frequency`` how many of ``rows``
+    have it. Fewer than ``most_frequent`` keys can each hold more than that part of
+    all rows, so those are broadcast; the others shuffle. NULL keys match nothing.
+    """
+    frequent = F.col(frequency) * most_frequent > rows.count()
+    common = F.broadcast(lookup.where(frequent))
+    return rows.join(common, keys).unionByName(
+        rows.join(common.select(*keys), keys, "left_anti").join(lookup.where(~frequent), keys))
