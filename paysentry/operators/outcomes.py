@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.functions import amount_cents, risk_level, strict_event_time, utc_date
+from paysentry.operators.evaluation import pr_auc
 from paysentry.operators.labels import LABEL
+from paysentry.session import cut_lineage
 
 
 def fraud_losses_caught(archive: DataFrame, alerts: DataFrame, chargebacks: DataFrame) -> DataFrame:
@@ -24,6 +26,22 @@ def fraud_losses_caught(archive: DataFrame, alerts: DataFrame, chargebacks: Data
                  (F.sum(F.when(caught, cents).otherwise(0)) / 100.0).alias("caught_amount")))
 
 
+def quality_on_reported_fraud(scored: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """One row: how well ``scored`` (one row per ``tx_id``, with ``fraud_probability``
+    and ``is_fraud``) finds the payments that cardholders reported as fraud. Repeated
+    reports count once, those of other payments not at all."""
+    fraud = chargebacks.where("reason = 'fraud'").select("tx_id").distinct().withColumn("_reported", F.lit(1))
+    rows = cut_lineage(scored.join(fraud, "tx_id", "left").select(
+        "fraud_probability", "is_fraud", F.coalesce("_reported", F.lit(0)).alias("reported")))
+    area = pr_auc(rows, label="reported", score="fraud_probability").first()[0]
+    flagged, reported = F.col("is_fraud") == 1, F.col("reported") == 1
+    counts = rows.agg(F.count(F.lit(1)).alias("transactions"), F.count_if(reported).alias("fraud_transactions"),
+                      F.count_if(flagged).alias("flagged"), F.count_if(flagged & reported).alias("caught"))
+    share = lambda of: F.when(F.col(of) > 0, F.col("caught") / F.col(of)).otherwise(F.lit(0.0))
+    return counts.select("*", share("flagged").alias("precision"), share("fraud_transactions").alias("recall"),
+                         F.lit(float(area)).alias("pr_auc"))
+
+
 def alert_precision(alerts: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per risk level, how many published alerts point to an archived transaction and
     which share of those carries the rule label (NULL if none does point to one).

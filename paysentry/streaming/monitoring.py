@@ -27,19 +27,16 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The rows written by the newest batch (optionally newer than none at or
-    after ``before``) of a per-batch output folder; None if there is none."""
+def latest_batch(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows written by the newest batch of a per-batch output folder; None if
+    there is none."""
     try:
         table = spark.read.parquet(root)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    ids = table.select("batch_id").distinct()
-    if before is not None:
-        ids = ids.where(F.col("batch_id") < F.lit(before))
-    newest = ids.agg(F.max("batch_id")).first()[0]
+    newest = table.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
     return table.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
@@ -76,7 +73,8 @@ def monitor_alert_kpis(alerts: DataFrame, sink: str, checkpoint: str, last_n: in
 
     State is the latest ``last_n`` alerts, kept as a small table per batch
     under ``sink/latest``. Each micro-batch merges its own top-``last_n``
-    (a distributed top-k) with the previous batch's state, writes the new
+    (a distributed top-k) with the state in the previous batch's folder (batch ids
+    are consecutive, so no other folder is listed or read), writes the new
     state and the KPIs (``sink/kpis``) under its batch id once, so replays
     change nothing and restarts resume from the checkpoint.
     """
@@ -87,8 +85,8 @@ def monitor_alert_kpis(alerts: DataFrame, sink: str, checkpoint: str, last_n: in
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = A.latest_alerts(batch, last_n)
-        previous = latest_batch(spark, state_root, before=batch_id)
-        if previous is not None:
+        if batch_id > 0:
+            previous = spark.read.schema(merged.schema).parquet(_batch_folder(state_root, batch_id - 1))
             merged = A.latest_alerts(previous.unionByName(merged), last_n)
         write_batch_output(merged, _batch_folder(state_root, batch_id))
         latest = spark.read.parquet(_batch_folder(state_root, batch_id))

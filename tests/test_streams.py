@@ -7,6 +7,7 @@ import datetime
 import json
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
@@ -31,9 +32,10 @@ def _drain(query):
     query.stop()
 
 
-def _write_batch(spark, folder, start, payloads):
-    """Append made-up messages (partition 0, consecutive offsets) as one file."""
-    base = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+def _write_batch(spark, folder, start, payloads, day="2026-01-01"):
+    """Append made-up messages (partition 0, consecutive offsets) as one file that
+    arrives on ``day``."""
+    base = datetime.datetime.fromisoformat(day).replace(tzinfo=datetime.timezone.utc)
     rows = [(0, start + i, base + datetime.timedelta(seconds=start + i), bytearray(json.dumps(p).encode()))
             for i, p in enumerate(payloads)]
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
@@ -80,9 +82,10 @@ def test_exact_stream_features_equal_batch(spark, scratch):
             _tx("2026-01-31 00:00:00", "A", 3000.0)]
     flush = [_tx("2100-01-01 00:00:00", "flush-marker", None)]  # only advances the watermark
     batches = [rows[0:3], rows[3:6], rows[6:8], flush]
+    days = ["2026-01-01", "2026-01-01", "2026-01-31", "2100-01-01"]
     offset = 0
     for i, batch in enumerate(batches):
-        _write_batch(spark, source, offset, batch)
+        _write_batch(spark, source, offset, batch, days[i])
         offset += len(batch)
         if i in (1, 3):
             q = ST.trailing_feature_stream(read_message_stream(spark, source, options={"maxFilesPerTrigger": "1"}),
@@ -100,6 +103,49 @@ def test_exact_stream_features_equal_batch(spark, scratch):
     assert_same_rows(got, want, ["kafka_offset"])
 
 
+def test_misdated_message_makes_no_other_late(spark, scratch):
+    source, out, ck = f"{scratch}/src", f"{scratch}/features", f"{scratch}/ck"
+    # Made-up messages: one dated years ahead, then ordinary ones, then a marker that ends the input.
+    batches = [("2026-01-01", [_tx("2030-01-01 00:00:00", "A", 1.0)]), ("2026-01-02", [_tx("2026-01-02 00:00:00", "A", 2.0)]),
+               ("2026-01-03", [_tx("2026-01-03 00:00:00", "B", 3.0)]), ("2100-01-01", [_tx("2100-01-01 00:00:00", "marker", None)])]
+    for i, (day, batch) in enumerate(batches):
+        _write_batch(spark, source, i, batch, day)
+    _drain(ST.trailing_feature_stream(read_message_stream(spark, source, options={"maxFilesPerTrigger": "1"}), out, ck,
+                                      lateness="2 hours", end_of_input="2099-01-01 00:00:00", trigger=TRIGGER))
+    got = spark.read.parquet(out).where("user_id != 'marker'").select("kafka_offset", "user_avg_amount_30d").collect()
+    assert sorted(map(tuple, got)) == [(0, 1.0), (1, 2.0), (2, 3.0)]
+
+
+def test_features_in_order_count_only_earlier_messages(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "STEP", 3)
+    seconds = [0, 3600, 1800, 3600, 7300, None, 3601, None, 0, 86400 * 30, 86400 * 30 + 1]
+    rows = [(sec, 100 * (i + 1)) for i, sec in enumerate(seconds)]
+    frame = pd.DataFrame({"_sec": pd.array(seconds, "Int64"), "_cents": [c for _, c in rows], "_n": 1, "_history": False,
+                          "_arrived": range(len(rows)), "kafka_partition": 0, "kafka_offset": range(len(rows)),
+                          "_amount_text": "1", "timestamp": "", "merchant": "", "location": ""})
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def expected(at, reach):
+        sec = rows[at][0]
+        return [c for s, c in rows[: at + 1] if (s is None and sec is None) or (None not in (s, sec) and 0 <= sec - s <= reach)]
+
+    for cut in (0, 4, len(rows)):
+        state, got = State(), []
+        for part in (frame[:cut], frame[cut:]):
+            if len(part):
+                got += list(ST.in_order_state_fn(("A",), iter([part.sample(frac=1, random_state=1)]), state))
+        got = pd.concat(got)
+        assert got["kafka_offset"].tolist() == list(range(len(rows)))
+        assert got["user_tx_count_1h"].tolist() == [len(expected(i, 3600)) for i in range(len(rows))]
+        means = [expected(i, 2_592_000) for i in range(len(rows))]
+        assert got["user_avg_amount_30d"].tolist() == [(2 * sum(m) + len(m)) // (2 * len(m)) / 100 for m in means]
+
+
 def test_running_totals_and_latest_kpis(spark, scratch):
     source = f"{scratch}/alerts"
     # Sixty made-up alerts with amounts 1 to 60 in arrival order.
