@@ -32,11 +32,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies. Documents
-    without an id can't be told apart by one and stay."""
-    groups = near_duplicates.near_duplicate_groups(docs, max_distance=2, shingle_words=3)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "near_copies")
-    return docs.join(broadcast_if_small(copies, 1_000_000), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near copies: that with the smallest id, and the first
+    stored of several with this id. Rows are told apart by a number of their own, since
+    ids may be shared or missing; a row without an id stays only if its group has none."""
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                              F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    rank = F.struct(F.col("document.doc_id").isNull().alias("no_id"), F.col("document.doc_id").alias("doc_id"), "row")
+    groups = near_duplicates.near_duplicate_groups(rows.select(rank.alias("rank"), "document.text"), max_distance=2, shingle_words=3, key="rank")
+    copies = stored(groups.where("rank != component_id").select("rank.row"), "near_copies")
+    return rows.join(broadcast_if_small(copies, 1_000_000), "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

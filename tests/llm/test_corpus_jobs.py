@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paysentry.llm import (
     benchmark_overlap,
     byte_pairs,
@@ -77,6 +78,15 @@ def test_near_copies_share_a_component(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    copied, other, unnamed = _sentence(1, 400), _sentence(2, 400), _sentence(3, 400)
+    rows = [(1, copied), (1, copied), (2, copied + " end"), (None, copied), (2, other), (None, unnamed), (None, unnamed.upper()), (None, _sentence(4, 400))]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text.lower()) for r in kept.collect()) == Counter([rows[0], rows[4], rows[5], rows[7]])
+
+
 def test_pieces_follow_the_split_pattern(monkeypatch):
     regex = pytest.importorskip("regex")
     texts = [t or "" for t in ODD_TEXTS]
