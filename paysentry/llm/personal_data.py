@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.spans import labelled, with_matches
+from paysentry.llm.spans import blanked, labelled, with_matches
 from paysentry.llm.storage import broadcast_if_small, stored
 
 #: What is looked for. Possessive repeats keep the search linear on any text.
@@ -22,8 +22,9 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: Words of a corpus statistic: letters only, long enough to carry meaning.
-WORD = r"\p{L}{4,}"
+#: What words consist of: letters, the marks that some scripts write vowels with, and digits.
+LETTER = r"[\p{L}\p{M}\p{N}]"
+WORD = LETTER + "+"
 #: Code points on either side of an entity in which words count as beside it.
 REACH = 80
 
@@ -51,14 +52,17 @@ def revealing_words(found: DataFrame, least_texts: int = 3, threshold: float = 0
     entity if it stands within ``REACH`` of it in at least ``least_texts`` different
     texts and ``log(p(word, entity) / p(word) p(entity))`` is at least ``threshold``
     of ``-log p(entity)``; 1 means that the word never occurs without the entity.
-    Copies of a text count once.
+    Copies of a text count once. Entities end the words that they touch; words inside
+    an entity count too, as they may name the owner of another one.
     """
+    found = found.withColumn("free", blanked(F.col("text"), labelled(KINDS)))
+    readings = F.when(F.greatest(*[F.size(k) for k in KINDS]) > 0, F.concat_ws(" ", "text", "free")).otherwise(F.col("text"))
     beside = stored(_words_beside(found), "words_beside_entities")
     entities = beside.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_texts"))
     together = stored(beside.groupBy("entity", "word").agg(F.count("*").alias("texts")).where(F.col("texts") >= least_texts)
                       .join(entities, "entity"), "frequent_words_beside_entities")
     candidates = broadcast_if_small(stored(together.select("word").distinct(), "candidate_words"))
-    words = found.select("text_key", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    words = found.select("text_key", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower(readings), F.lit(WORD), F.lit(0)))).alias("word"))
     occurrences = stored(words.join(candidates, "word").distinct(), "candidate_occurrences")
     texts = found.select(F.approx_count_distinct("text_key", 0.01)).first()[0]
     total = F.greatest(F.lit(texts), F.col("entity_texts") + 1)
@@ -73,11 +77,8 @@ def _words_beside(found: DataFrame) -> DataFrame:
     rows = found.where(F.greatest(*[F.size(k) for k in KINDS]) > 0)
     parts = []
     for kind in KINDS:
-        one = rows.where(F.size(kind) > 0).select("text_key", "text", F.explode(kind).alias("s"))
-        first = F.greatest(F.col("s.start") - REACH, F.lit(0))
-        before = F.substr("text", (first + 1).cast("int"), (F.col("s.start") - first).cast("int"))
-        after = F.substr("text", (F.col("s.end") + 1).cast("int"), F.lit(REACH))
-        whole = F.concat(F.regexp_replace(before, r"^\p{L}+", ""), F.lit(" "), F.regexp_replace(after, r"\p{L}+$", ""))
+        one = rows.where(F.size(kind) > 0).select("text_key", "text", "free", F.explode(kind).alias("s"))
+        whole = F.concat_ws(" ", *[part for reading in ("text", "free") for part in _context(F.col(reading), F.col("s"))])
         parts.append(one.select(F.concat(F.lit(kind + ":"), F.lower("s.value")).alias("entity"), F.explode_outer(
             F.regexp_extract_all(F.lower(whole), F.lit(WORD), F.lit(0))).alias("word"), "text_key"))
     joined = parts[0]
@@ -86,6 +87,19 @@ def _words_beside(found: DataFrame) -> DataFrame:
     return joined.where("word IS NOT NULL").distinct()
 
 
+def _context(text: Column, span: Column) -> tuple[Column, Column]:
+    """What stands within ``REACH`` before and after ``span``, without words cut in half.
+
+    One character more is read on both sides of either part: if it belongs to a word,
+    this word goes on beyond the part and is left out.
+    """
+    first = span["start"] - REACH
+    before = F.substr(text, F.greatest(first, F.lit(1)).cast("int"), (span["start"] + 2 - F.greatest(first, F.lit(1))).cast("int"))
+    after = F.substr(text, span["end"].cast("int"), F.lit(REACH + 2))
+    before, after = F.regexp_replace(before, LETTER + r"+\z", ""), F.regexp_replace(after, r"\A" + LETTER + "+", "")
+    return F.regexp_replace(before, r"\A" + LETTER + "+", ""), F.regexp_replace(after, LETTER + r"+\z", "")
+
+
 def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with the columns ``KINDS``, ``term`` (revealing words) and
     ``private``, all of them as labelled spans. Rows and other columns stay as they
@@ -94,6 +108,10 @@ def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     found = with_entities(keyed.select("text_key", "text"))
     words = broadcast_if_small(stored(revealing_words(found), "revealing_words"), 20_000)
     marked = with_entities(keyed, "text").join(words, "text_key", "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    marked = with_matches(marked, "text", {"term": pattern}, {"term": F.col("words").isNotNull()})
+    # The capital I with a dot is the one letter that becomes two in lower case.
+    either = F.replace(F.array_join("words", "|"), F.lit("i\u0307"), F.lit("(?:i\u0307|\u0130)"))
+    pattern = F.concat(F.lit(f"(?iu)(?<!{LETTER})(?:"), either, F.lit(f")(?!{LETTER})"))
+    marked = marked.withColumn("words", F.when(F.col("words").isNotNull(), F.struct(
+        pattern.alias("pattern"), blanked(F.col("text"), labelled(KINDS)).alias("free"))))
+    marked = with_matches(marked, "words.free", {"term": F.col("words.pattern")})
     return marked.withColumn("private", labelled([*KINDS, "term"])).drop("text_key", "words")

@@ -68,3 +68,19 @@ def replaced(text: Column, spans: Column) -> Column:
 
     return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substr(text, (done["at"] + 1).cast("int"))))).otherwise(text)
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with a space for every character covered by labelled ``spans``, so
+    that positions stay the same."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"])))
+    start = F.expr("named_struct('at', 0L, 'parts', CAST(array() AS array<string>))")
+    between = lambda first, last: F.substr(text, (first + 1).cast("int"), F.greatest(last - first, F.lit(0)).cast("int"))
+
+    def add(done: Column, span: Column) -> Column:
+        covered = F.greatest(span["end"] - F.greatest(done["at"], span["start"]), F.lit(0)).cast("int")
+        new = F.array(between(done["at"], span["start"]), F.repeat(F.lit(" "), covered))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], new).alias("parts"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substr(text, (done["at"] + 1).cast("int"))))).otherwise(text)

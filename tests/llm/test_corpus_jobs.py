@@ -166,6 +166,17 @@ def test_personal_data_and_revealing_words(spark):
     assert rows[36].private == [] and rows[37].private == []
 
 
+def test_revealing_words_of_any_length_and_script(spark):
+    names = ["Kim", "李明", "user4711", "हिन्दी", "İpek"]
+    texts = [f"{_sentence(i)} an {name} 10.0.0.{k} an {_sentence(50 + i)}" for k, name in enumerate(names) for i in range(4 * k, 4 * k + 4)]
+    texts += [f"{_sentence(100 + i)} an user" for i in range(30)] + [f"{_sentence(i)} 7 +1 555 010 9999王芳 {_sentence(i + 1)}" for i in range(200, 204)]
+    clean = [r.clean for r in personal_data.with_personal_data(_documents(spark, texts)).orderBy("doc_id").select(
+        spans.replaced(F.col("text"), F.col("private")).alias("clean")).collect()]
+    assert clean[:20] == [texts[i].replace(names[i // 4], "<TERM>").replace(f"10.0.0.{i // 4}", "<IP>") for i in range(20)]
+    assert clean[20:50] == texts[20:50]
+    assert all("<PHONE><TERM> " in c for c in clean[50:])
+
+
 def test_secrets_of_known_and_unknown_form(spark):
     rng = np.random.default_rng(5)
     key = lambda n, chars: "".join(rng.choice(list(chars), n))
