@@ -93,11 +93,12 @@ def _context(text: Column, span: Column) -> tuple[Column, Column]:
     One character more is read on both sides of either part: if it belongs to a word,
     this word goes on beyond the part and is left out.
     """
-    first = span["start"] - REACH
+    first, last = span["start"] - REACH, span["end"] + REACH + 1
     before = F.substr(text, F.greatest(first, F.lit(1)).cast("int"), (span["start"] + 2 - F.greatest(first, F.lit(1))).cast("int"))
     after = F.substr(text, span["end"].cast("int"), F.lit(REACH + 2))
     before, after = F.regexp_replace(before, LETTER + r"+\z", ""), F.regexp_replace(after, r"\A" + LETTER + "+", "")
-    return F.regexp_replace(before, r"\A" + LETTER + "+", ""), F.regexp_replace(after, LETTER + r"+\z", "")
+    return (F.when(first >= 1, F.regexp_replace(before, r"\A" + LETTER + "+", "")).otherwise(before),
+            F.when(F.length(text) >= last, F.regexp_replace(after, LETTER + r"+\z", "")).otherwise(after))
 
 
 def with_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -177,6 +177,16 @@ def test_revealing_words_of_any_length_and_script(spark):
     assert all("<PHONE><TERM> " in c for c in clean[50:])
 
 
+def test_revealing_words_at_the_ends_of_texts(spark):
+    mail = "jo@mail.example.org"
+    texts = [f"Zanzibarite {mail}" + " -" * 50 + _sentence(i) for i in range(3)] + [_sentence(i) + " -" * 50 + f" {mail} Quillonia" for i in range(3, 6)]
+    cut = "x" * 75
+    texts += [f"{_sentence(i)} {i}{cut} abcde {mail} abcde {cut}{i} {_sentence(i + 9)}" for i in range(10, 13)] + [_sentence(i) for i in range(30, 60)]
+    found = personal_data.with_personal_data(_documents(spark, texts)).orderBy("doc_id").collect()
+    words = [{s.value for s in r.term} for r in found]
+    assert words == [{"Zanzibarite"}] * 3 + [{"Quillonia"}] * 3 + [{"abcde"}] * 3 + [set()] * 30
+
+
 def test_secrets_of_known_and_unknown_form(spark):
     rng = np.random.default_rng(5)
     key = lambda n, chars: "".join(rng.choice(list(chars), n))
