@@ -22,8 +22,8 @@ KINDS = list(PATTERNS)
 #: Characters that the models know.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RUN = "[A-Za-z0-9+/_=-]"
-#: Length from which a run of these characters is judged, and from which it is learnt from.
-JUDGED, LEARNT = 20, 12
+#: Runs of these characters that are learnt from and judged.
+LONG_RUN = f"(?<!{RUN}){RUN}{{12,}}+"
 #: Natural logarithm of how much likelier a string must be as a random one.
 MARGIN = 10.0
 
@@ -40,19 +40,24 @@ def transition_gains(found: DataFrame) -> np.ndarray:
     likelier than ordinary words to go from the first to the second.
 
     ``found`` has ``text`` and the columns ``KINDS``. Every different string counts
-    once, so copies don't sway the models. The driver gets one row per pair.
+    once, so copies don't sway the models. Ordinary words are learnt in capitals too,
+    else a heading would look random. A string in the texts is itself among those
+    learnt from, so one occurrence of each pair is not held for ordinary. The driver
+    gets one row per pair.
     """
     known = F.concat(F.transform("assign", lambda s: F.regexp_extract(s["value"], ASSIGNMENT, 2)),
                      F.transform("access", lambda s: s["value"]), F.transform("hex", lambda s: s["value"]))
     random = found.select(F.explode_outer(known).alias("string"), F.lit(1).alias("random"))
-    long_runs = F.regexp_extract_all("text", F.lit(f"(?<!{RUN}){RUN}{{{LEARNT},}}+"), F.lit(0))
+    long_runs = F.regexp_extract_all("text", F.lit(LONG_RUN), F.lit(0))
     ordinary = found.select(F.explode_outer(long_runs).alias("string"), F.lit(0).alias("random"))
     strings = random.union(ordinary).where("string IS NOT NULL").groupBy("string").agg(F.max("random").alias("random"))
+    strings = strings.union(strings.where("random = 0").select(F.upper("string"), "random"))
     pairs = strings.select("random", F.explode_outer(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("string") - 1, F.lit(1))), lambda i: F.substr("string", i, F.lit(2)))).alias("pair"))
     counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in pairs.where(F.col("pair").rlike(f"^{RUN}{{2}}$")).groupBy("random", "pair").count().collect():
         counts[row["random"], ALPHABET.index(row["pair"][0]), ALPHABET.index(row["pair"][1])] = row["count"]
+    counts[0] = np.maximum(counts[0] - 1, 0)
     if not counts[1].any():
         return np.full(counts.shape[1:], -1.0)
     chances = (counts + 0.5) / (counts + 0.5).sum(axis=2, keepdims=True)
@@ -74,9 +79,8 @@ def with_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     from, no string counts as random."""
     found = with_known_secrets(documents, text)
     gains = transition_gains(with_known_secrets(documents.select(F.col(text).alias("text"))))
-    found = with_matches(found, text, {"random": f"(?<!{RUN}){RUN}{{{JUDGED},}}+"})
+    found = with_matches(found, text, {"random": LONG_RUN})
     known = F.concat(*[F.col(k) for k in KINDS])
-    mixed = lambda s: s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]")
     free = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    found = found.withColumn("random", F.filter("random", lambda s: mixed(s) & free(s) & (_gain(s["value"], gains) > MARGIN)))
+    found = found.withColumn("random", F.filter("random", lambda s: free(s) & (_gain(s["value"], gains) > MARGIN)))
     return found.withColumn("secret", labelled([*KINDS, "random"]))

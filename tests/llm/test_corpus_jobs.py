@@ -198,6 +198,28 @@ def test_secrets_of_known_and_unknown_form(spark):
     assert not rows[61].secret and not rows[62].secret and not rows[63].secret
 
 
+def test_short_random_strings_are_secrets_and_new_ordinary_words_are_not(spark):
+    rng = np.random.default_rng(0)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = lambda n, chars: "".join(rng.choice(list(chars), n))
+    first = ["inter", "counter", "under", "over", "trans", "super", "micro", "electro", "photo", "multi", "pseudo", "hyper"]
+    last = ["nationalisation", "revolutionary", "representation", "productivity", "responsibility", "characteristic",
+            "communication", "determination", "consideration", "transformation", "establishment", "configuration"]
+    ends = ["", "s", "_name", "Count", "-index", "/2024-10-31", "_20250117", "Id=1500", "=true", "_v2"]
+    words = [w + e for a in first for b in last for e in ends for w in (a + b, (a + b).capitalize())]
+    rng.shuffle(words)
+    learnt, held_out = words[:2600], words[2600:] + [w.upper() for w in words[2600:]]
+    texts = [f"secret: {key(40, letters + '0123456789')} {' '.join(learnt[i::200])}" for i in range(200)]
+    random = [key(n, chars) for n in (12, 16, 19) for chars in (letters, letters + "0123456789") for _ in range(4)]
+    table = _documents(spark, texts + random)
+    gains = secrets.transition_gains(secrets.with_known_secrets(table))
+    rows = secrets.with_secrets(table).orderBy("doc_id").collect()
+    assert not any(r.random for r in rows[:200])
+    assert sum(len(r.random) for r in rows[200:]) >= 20
+    score = lambda w: sum(gains[secrets.ALPHABET.index(a), secrets.ALPHABET.index(b)] for a, b in zip(w, w[1:]))
+    assert [w for w in held_out if score(w) > secrets.MARGIN] == []
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     items = {1: _sentence(1, 30), 2: _sentence(2, 10), 3: _sentence(3, 3), 10: _sentence(1, 30), 5: None, 6: "..."}
     words = lambda t: re.findall(benchmark_overlap.WORD, (t or "").lower())
