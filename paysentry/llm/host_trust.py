@@ -48,14 +48,17 @@ def fitting_rule(rules: Sequence[Rule]) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``links`` between hosts. ``pages`` has ``host`` and
     ``html``. A relative link leads to the page's own host, and a host also leads to
-    the domain above it, which answers for it."""
+    the domain above it, which answers for it, if that has pages or three parts: two
+    parts without pages may be a public ending such as co.uk."""
     written = pages.select(F.col("host").alias("source"), F.explode_outer(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("link")).where("link IS NOT NULL")
     target = F.when(F.startswith("link", F.lit("//")), host_of(F.concat(F.lit(":"), F.col("link")))) \
         .when(F.col("link").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), host_of(F.col("link"))).otherwise(F.col("source"))
-    parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+\..+)$", 1)
-    above = pages.select(F.col("host").alias("source"), parent.alias("target"))
-    return (written.select("source", target.alias("target")).union(above).where("source != '' AND target != ''")
-            .groupBy("source", "target").agg(F.count("*").alias("links")))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("links"))
+    above = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("target"), "links")
+    above = above.join(hosts.select(F.col("host").alias("target"), F.lit(True).alias("has_pages")), "target", "left") \
+        .where(F.col("has_pages") | F.col("target").rlike(r"^.+\..+\..+$"))
+    return (written.select("source", target.alias("target"), F.lit(1).alias("links")).union(above.select("source", "target", "links"))
+            .where("source != '' AND target != ''").groupBy("source", "target").agg(F.sum("links").alias("links")))
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, most_rounds: int = 40, tolerance: float = 1e-4) -> DataFrame:

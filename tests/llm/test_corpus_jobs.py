@@ -252,6 +252,15 @@ def test_distrust_and_trust_reach_linked_hosts(spark):
                     4: ("friend.net", "/x", None, "allow"), 5: ("alone.net", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_hosts_lead_to_the_domain_above_them(spark):
+    hosts = ["www.bad.com", "bad.com", "a.b.shop.net", "shop.co.uk", "www.bad.com"]
+    table = spark.createDataFrame([(f"http://{h}/{i}", "", h) for i, h in enumerate(hosts)], "url string, html string, host string")
+    links = {(r.source, r.target): r.links for r in host_trust.host_links(table).collect()}
+    assert links == {("www.bad.com", "bad.com"): 2, ("a.b.shop.net", "b.shop.net"): 1}
+    verdicts = {r.url: r.verdict for r in host_trust.judged(table, [("bad.com", "/1", "block")]).collect()}
+    assert [verdicts[f"http://{h}/{i}"] for i, h in enumerate(hosts)] == ["block", "block", "allow", "allow", "block"]
+
+
 def test_shards_stay_within_their_limit(spark, scratch):
     docs = _documents(spark, ["x" * (i % 90) for i in range(3000)] + ["y" * 5000, None])
     rows = shards.write_shards(docs, f"{scratch}/shards", 1000).collect()
