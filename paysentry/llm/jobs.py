@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from paysentry.llm import (
     benchmark_overlap,
     byte_pairs,
+    conversation_tree,
+    exact_duplicates,
     host_trust,
+    importance,
     near_duplicates,
     personal_data,
     quality_classifier,
@@ -135,3 +138,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training shard of every document; no shard has more than 64 MiB of text."""
     return shards.with_shards(_table(spark, data_dir, "documents"), SHARD_BYTES)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have equal texts, and the one of each group that stays."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    return exact_duplicates.with_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words are spread more like those
+    of the benchmark, to train on text close to the tasks."""
+    return importance.resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25)
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening of ``turns`` that conversations share or have alone, with what a
+    cache of prefixes saves below it and a digest of the conversations that end there."""
+    nodes, ends = conversation_tree.prefix_tree(turns, conversations)
+    digests = conversation_tree.id_digests(ends).withColumnRenamed("node_conv_id", "conv_id")
+    return nodes.join(digests, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)))
