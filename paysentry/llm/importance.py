@@ -29,8 +29,10 @@ BUCKETS = 10_000
 BLOCK = 1 << 20
 #: Words are runs of these bytes, A-Z in lower case; all others become spaces.
 WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
-#: Grams of at most so many bytes are compared eight bytes at a time.
-SHORT = 64
+#: The constants of XXH64.
+PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
+#: What a byte adds to a CRC-32: the checksum of that byte, without the final inversions.
+CRC_TABLE = np.array([crc32(bytes([b ^ 0xFF])) ^ 0xFF000000 for b in range(256)], np.uint32)
 
 
 def _parts(text: str) -> Iterator[tuple[list[bytes], bool]]:
@@ -48,20 +50,67 @@ def _parts(text: str) -> Iterator[tuple[list[bytes], bool]]:
         at = end
 
 
-def _same_bytes(data: bytes, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _lanes(data: bytes) -> np.ndarray:
+    """For every byte of ``data``, the eight bytes from there on as one number."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
+def _keys(data: bytes, lanes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """XXH64 of ``lengths`` bytes of ``data`` at ``starts``; those of fewer than 32 bytes,
+    nearly all, are hashed side by side, in steps of eight, four and one bytes."""
+    turned = lambda x, bits: (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+    key = lengths.astype(np.uint64) + PRIMES[4]
+    at, left = starts.copy(), lengths.copy()
+    while len(rows := np.flatnonzero(left >= 8)):
+        mixed = turned(lanes[at[rows]] * PRIMES[1], 31) * PRIMES[0]
+        key[rows] = turned(key[rows] ^ mixed, 27) * PRIMES[0] + PRIMES[3]
+        at[rows] += 8
+        left[rows] -= np.where(lengths[rows] < 32, 8, left[rows])
+    rows = np.flatnonzero(left >= 4)
+    key[rows] = turned(key[rows] ^ ((lanes[at[rows]] & np.uint64(0xFFFFFFFF)) * PRIMES[0]), 23) * PRIMES[1] + PRIMES[2]
+    at[rows] += 4
+    left[rows] -= 4
+    while len(rows := np.flatnonzero(left > 0)):
+        key[rows] = turned(key[rows] ^ ((lanes[at[rows]] & np.uint64(0xFF)) * PRIMES[4]), 11) * PRIMES[0]
+        at[rows] += 1
+        left[rows] -= 1
+    key = (key ^ (key >> np.uint64(33))) * PRIMES[1]
+    key = (key ^ (key >> np.uint64(29))) * PRIMES[2]
+    key ^= key >> np.uint64(32)
+    for i in np.flatnonzero(lengths >= 32).tolist():
+        key[i] = xxhash.xxh64_intdigest(data[starts[i]: starts[i] + lengths[i]])
+    return key
+
+
+def _same_bytes(data: bytes, lanes: np.ndarray, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Whether ``lengths`` bytes of ``data`` at ``a`` equal those at ``b``."""
-    padded = data + bytes(8)
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     same = np.ones(len(a), bool)
-    for at in range(0, min(SHORT, int(lengths.max(initial=0))), 8):
-        rest = np.flatnonzero(same & (lengths > at) & (lengths <= SHORT))
-        unused = (8 * np.maximum(8 - (lengths[rest] - at), 0)).astype("<u8")
-        same[rest] = ((eights[a[rest] + at] ^ eights[b[rest] + at]) << unused) == 0
-    for i in np.flatnonzero(lengths > SHORT):
+    rows = np.flatnonzero(lengths < 32)
+    at = 0
+    while len(rows):
+        unused = (8 * np.maximum(8 - (lengths[rows] - at), 0)).astype(np.uint64)
+        same[rows] &= ((lanes[a[rows] + at] ^ lanes[b[rows] + at]) << unused) == 0
+        at += 8
+        rows = rows[lengths[rows] > at]
+    for i in np.flatnonzero(lengths >= 32).tolist():
         same[i] = data[a[i]: a[i] + lengths[i]] == data[b[i]: b[i] + lengths[i]]
     return same
 
 
+def _checksums(data: bytes, lanes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 of ``lengths`` bytes of ``data`` at ``starts``, short ones byte by byte side by side."""
+    found = np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    rows, at = np.flatnonzero(lengths < 32), 0
+    while len(rows := rows[lengths[rows] > at]):
+        mixed = found[rows] ^ lanes[starts[rows] + at].astype(np.uint32)
+        found[rows] = CRC_TABLE[mixed & np.uint32(0xFF)] ^ (found[rows] >> np.uint32(8))
+        at += 1
+    found ^= np.uint32(0xFFFFFFFF)
+    for i in np.flatnonzero(lengths >= 32).tolist():
+        found[i] = crc32(data[starts[i]: starts[i] + lengths[i]])
+    return found
+
+
 class GramTable:
     """The distinct grams of some text in an open-addressed table.
 
@@ -71,27 +120,28 @@ class GramTable:
     """
 
     def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray):
-        spans = list(zip(starts.tolist(), ends.tolist()))
-        digest = xxhash.xxh64_intdigest
-        keys = np.fromiter((digest(data[a:b]) for a, b in spans), np.uint64, len(spans))
-        size = 1 << (2 * len(spans)).bit_length()
-        lengths, holder = ends - starts, np.full(size, -1)
-        self.slot = (keys & np.uint64(size - 1)).astype(np.int64)
-        rest = np.arange(len(spans))
+        lanes, lengths = _lanes(data), ends - starts
+        keys = _keys(data, lanes, starts, lengths)
+        size = 1 << (2 * len(keys)).bit_length()
+        holder = np.full(size, -1, np.int32)
+        self.slot = (keys & np.uint64(size - 1)).astype(np.int32)
+        rest = np.arange(len(keys), dtype=np.int32)
         while len(rest):
             at = self.slot[rest]
             free = holder[at] < 0
             holder[at[free]] = rest[free]
             held = holder[at]
-            found = (held == rest) | ((keys[held] == keys[rest]) & (lengths[held] == lengths[rest]))
+            found = keys[held] == keys[rest]
             check = np.flatnonzero(found & (held != rest))
-            found[check] = _same_bytes(data, starts[held[check]], starts[rest[check]], lengths[rest[check]])
+            held, own = held[check], rest[check]
+            found[check] = (lengths[held] == lengths[own]) & _same_bytes(data, lanes, starts[held], starts[own], lengths[own])
             rest = rest[~found]
             self.slot[rest] = (self.slot[rest] + 1) & (size - 1)
         used = np.flatnonzero(holder >= 0)
         self.count = np.bincount(self.slot, minlength=size)
-        self.bucket = np.zeros(size, np.int64)
-        self.bucket[used] = [crc32(data[a:b]) % BUCKETS for a, b in map(spans.__getitem__, holder[used].tolist())]
+        self.bucket = np.zeros(size, np.int32)
+        first = holder[used]
+        self.bucket[used] = _checksums(data, lanes, starts[first], lengths[first]) % BUCKETS
 
 
 def gram_tables(texts: list[str]) -> Iterator[tuple[GramTable, np.ndarray, np.ndarray]]:
