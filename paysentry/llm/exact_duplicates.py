@@ -3,34 +3,23 @@
 Texts can only be equal if they have the same length, then if they begin alike, and
 only those that agree in both are hashed whole. Groups are never broadcast or sent to
 the rows themselves: a bitmap of fixed size says which lengths and beginnings occur
-more than once. A bit may be set for another value too, which costs one more hash and
+more than once. A bit may stand for another value too, which costs one more hash and
 changes no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.storage import joined_by_frequency, stored
+from paysentry.llm.storage import joined_by_frequency, stored, with_membership
 
 #: Code points at the start of a text that are compared before all of it is.
 PREFIX = 256
-#: Bits of the bitmap of values that repeat, in pages of 32,768 bits: 8 MiB at most.
-BITS, PAGE = 1 << 26, 1 << 15
 
 
-def _with_repeats_marked(rows: DataFrame, among: DataFrame, keys: list[str], out: str) -> DataFrame:
-    """``rows`` with ``out``: whether more than one row of ``among`` has the same ``keys``;
-    now and then also true for keys that are there once."""
-    bit = F.pmod(F.xxhash64(*keys), F.lit(BITS))
-    repeated = among.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1").select(bit.alias("bit"))
-    pages = stored(repeated.groupBy(F.floor(F.col("bit") / PAGE).alias("page")).agg(
-        F.bitmap_construct_agg(F.col("bit") % PAGE).alias("bits")), "repeated_values")
-    at = (bit % PAGE).cast("int")
-    byte = F.conv(F.hex(F.substr("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.withColumn("page", F.floor(bit / PAGE)).join(F.broadcast(pages), "page", "left")
-            .withColumn(out, F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))).drop("page", "bits"))
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
 
 
 def with_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -45,10 +34,10 @@ def with_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text, "keep_id", "group_size", "kept")]
     sizes = documents.select(F.octet_length(whole).alias("size"), F.xxhash64(F.substr(whole, F.lit(1), F.lit(PREFIX))).alias("beginning"))
     sizes = stored(sizes, "text_sizes")
-    alike = _with_repeats_marked(sizes, sizes.select("size"), ["size"], "alike").where("alike").drop("alike")
+    alike = with_membership(sizes, _repeated(sizes, "size"), ["size"], "alike").where("alike")
     rows = documents.select(F.struct(*others).alias("document"), F.col(key).alias("id"), whole.alias("text"),
                             F.octet_length(whole).alias("size"), F.xxhash64(F.substr(whole, F.lit(1), F.lit(PREFIX))).alias("beginning"))
-    rows = _with_repeats_marked(rows, alike, ["size", "beginning"], "open")
+    rows = with_membership(rows, _repeated(alike, "size", "beginning"), ["size", "beginning"], "open")
     rows = stored(rows.select("document", "id", F.monotonically_increasing_id().alias("row"),
                               F.when(F.col("open"), F.sha2(F.col("text").cast("binary"), 256)).alias("digest")), "text_digests")
     best = F.max(F.struct("id", "row"))
