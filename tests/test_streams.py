@@ -116,6 +116,19 @@ def test_misdated_message_makes_no_other_late(spark, scratch):
     assert sorted(map(tuple, got)) == [(0, 1.0), (1, 2.0), (2, 3.0)]
 
 
+def test_very_late_message_gets_its_features(spark, scratch):
+    source, out, ck = f"{scratch}/src", f"{scratch}/features", f"{scratch}/ck"
+    # Made-up messages: the third arrives 20 days after its event time, long after the lateness allowance.
+    batches = [("2026-01-01", "2026-01-01 00:00:00", 1.0), ("2026-01-25", "2026-01-25 00:00:00", 2.0),
+               ("2026-01-26", "2026-01-05 00:00:00", 4.0), ("2100-01-01", "2100-01-01 00:00:00", None)]
+    for i, (day, when, amount) in enumerate(batches):
+        _write_batch(spark, source, i, [_tx(when, "A" if amount else "marker", amount)], day)
+    _drain(ST.trailing_feature_stream(read_message_stream(spark, source, options={"maxFilesPerTrigger": "1"}), out, ck,
+                                      lateness="2 hours", end_of_input="2099-01-01 00:00:00", trigger=TRIGGER))
+    got = spark.read.parquet(out).where("user_id != 'marker'").select("kafka_offset", "user_avg_amount_30d").collect()
+    assert sorted(map(tuple, got)) == [(0, 1.0), (1, 2.33), (2, 2.5)]
+
+
 def test_features_in_order_count_only_earlier_messages(spark, scratch, monkeypatch):
     monkeypatch.setattr(ST, "STEP", 3)
     seconds = [0, 3600, 1800, 3600, 7300, None, 3601, None, 0, 86400 * 30, 86400 * 30 + 1]
