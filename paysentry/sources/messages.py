@@ -103,11 +103,11 @@ def encode_transactions(df: DataFrame, key_cols: list[str] | None = None) -> Dat
     return df.select(*key_cols, F.encode(text, "UTF-8").alias("value"))
 
 
-def encode_alerts(df: DataFrame) -> DataFrame:
+def encode_alerts(df: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
     """Encode alert rows as the seven-field JSON alert payload (NULL as JSON null)."""
     payload = F.struct(
         F.col("timestamp"), F.col("user_id"), finite_amount("amount").alias("amount"),
         F.col("merchant"), F.col("location"),
         F.col("fraud_probability").cast("double").alias("fraud_probability"),
         F.col("is_fraud").cast("int").alias("is_fraud"))
-    return df.select(F.encode(F.to_json(payload, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
+    return df.select(*(key_cols or []), F.encode(F.to_json(payload, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))

@@ -58,6 +58,28 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
+def read_new_messages(spark: SparkSession, source: str, positions: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to a folder of message files from its latest offsets: messages that lie
+    there at the first call never come, all later ones do.
+
+    The last offset of each partition is written to ``positions`` at that call. Later
+    calls, after a stop, go on from the same offsets, so that the checkpoint of the query
+    alone decides what is new.
+    """
+    try:
+        last = read_replaced(spark, positions)
+    except FileNotFoundError:
+        there = (spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(source) if path_exists(spark, source)
+                 else spark.createDataFrame([], MESSAGE_SCHEMA))
+        replace_table(there.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset")).coalesce(1), positions)
+        last = read_replaced(spark, positions)
+    stream = read_message_stream(spark, source, fmt, options=options)
+    # One row for each partition of the topic.
+    return stream.join(F.broadcast(last), "kafka_partition", "left").where(
+        "last_offset IS NULL OR kafka_offset > last_offset").select(*MESSAGE_SCHEMA.names)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> None:
     """Write a new Parquet table; by default an existing path is an error, so
@@ -87,6 +109,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def read_replaced(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of a table that ``replace_table`` wrote."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
     versions = sorted((e.getPath().toString() for e in entries if e.getPath().getName().startswith("version-")), reverse=True)
@@ -107,3 +131,24 @@ def write_batch_output(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
         return
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def read_batch_outputs(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_batch_output`` wrote to the folders ``batch_id=<n>`` below ``path``,
+    with ``batch_id``. A batch that is still being written, or failed, is not read."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    batches = [e.getPath().toString() for e in entries if e.getPath().getName().startswith("batch_id=")]
+    complete = [b for b in batches if path_exists(spark, f"{b}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no complete batch at {path}")
+    return spark.read.option("basePath", path).parquet(*complete)
+
+
+def read_latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Of the rows with the same ``keys`` in complete batches below ``path``, that of the
+    latest batch."""
+    rows = read_batch_outputs(spark, path)
+    others = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")

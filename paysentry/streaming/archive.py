@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysentry.sources.messages import decode_identified_transactions, decode_transactions
 from paysentry.sources.schemas import TRANSACTION_FIELDS
@@ -13,6 +13,9 @@ from paysentry.sources.tables import path_exists
 #: Columns of the message archive, in order.
 MESSAGE_ARCHIVE_COLUMNS = ["kafka_partition", "kafka_offset", *TRANSACTION_FIELDS]
 
+#: The setting that names the store of streaming state.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 #: Order in which messages of a topic arrive.
 ARRIVAL = ["broker_time", "kafka_partition", "kafka_offset"]
 
@@ -32,6 +35,17 @@ def start_writer(df: DataFrame, checkpoint: str, trigger: dict | None = None, qu
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def start_stateful(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose functions keep their own state, which needs the RocksDB store.
+    A query keeps the settings that it starts with, so the session's are put back."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+
+
 def archive_transaction_stream(messages: DataFrame, archive_path: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Decode every message of a transaction stream and merge it into the message

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysentry.operators import alerts as A
 from paysentry.operators.reports import sliding_window_totals
-from paysentry.sources.messages import decode_alerts
+from paysentry.sources.messages import decode_alerts, decode_transactions
+from paysentry.sources.schemas import TRANSACTION_FIELDS
 from paysentry.sources.tables import write_batch_output
-from paysentry.streaming.archive import decoded_messages, start_writer
+from paysentry.streaming.archive import ARRIVAL, decoded_messages, start_writer
 from paysentry.functions import strict_event_time
 
 KPI_COLUMNS = ["alert_count", "total_amount", "max_probability_pct", "total_amount_text", "max_probability_text"]
@@ -120,3 +121,29 @@ def stream_window_totals(messages: DataFrame, sink: str, checkpoint: str, latene
     windows = sliding_window_totals(rows, size, slide)
     return (start_writer(windows, checkpoint, trigger).format("parquet").outputMode("append")
             .option("path", sink).start())
+
+
+def monitor_transaction_topic(messages: DataFrame, sink: str, checkpoint: str, late_seconds: int = 60,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Per topic partition and hour of arrival: messages, those that don't decode at all
+    (``malformed``) or lack some fields (``incomplete``), and the delay from event time to
+    arrival.
+
+    Every batch writes the hours that it changed; ``sources.tables.read_latest_rows``
+    reads the figures by ``kafka_partition`` and ``hour_start``. Counts are combined in
+    each task before they meet, so a busy partition or hour is no hot spot.
+    """
+    decoded = decode_transactions(messages, keep=ARRIVAL)
+    missing = sum((F.col(f).isNull().cast("int") for f in TRANSACTION_FIELDS), F.lit(0))
+    micros = F.unix_micros("broker_time") - F.unix_micros(strict_event_time("timestamp"))
+    rows = decoded.select("kafka_partition", F.date_trunc("hour", "broker_time").alias("hour_start"), missing.alias("missing"), micros.alias("delay_micros"))
+    rows = rows.withColumn("delay", F.expr("(delay_micros - pmod(delay_micros, 1000000L)) div 1000000L"))
+    report = rows.groupBy("kafka_partition", "hour_start").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("missing") == len(TRANSACTION_FIELDS)).alias("malformed"),
+        F.count_if(F.col("missing").between(1, len(TRANSACTION_FIELDS) - 1)).alias("incomplete"),
+        F.count_if(F.col("delay") > late_seconds).alias("late"), F.max("delay").alias("max_delay_seconds"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_output(batch, _batch_folder(sink, batch_id))
+
+    return start_writer(report, checkpoint, trigger).outputMode("update").foreachBatch(write).start()
