@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysentry.functions import amount_cents, risk_level, strict_event_time, utc_date
 from paysentry.operators.evaluation import pr_auc
 from paysentry.operators.labels import LABEL
+from paysentry.operators.ordering import BROADCAST_KEY_LIMIT
 from paysentry.session import cut_lineage
 
 
@@ -42,6 +43,32 @@ def quality_on_reported_fraud(scored: DataFrame, chargebacks: DataFrame) -> Data
                          F.lit(float(area)).alias("pr_auc"))
 
 
+def with_reported_fraud(rows: DataFrame, chargebacks: DataFrame, out: str) -> DataFrame:
+    """``rows`` with ``out``: 1 if a cardholder reported the payment as fraud, else 0."""
+    fraud = chargebacks.where("reason = 'fraud' AND tx_id IS NOT NULL").select("tx_id").distinct().withColumn("_reported", F.lit(1))
+    return rows.join(fraud, "tx_id", "left").withColumn(out, F.coalesce("_reported", F.lit(0))).drop("_reported")
+
+
+def common_purchase_points(archive: DataFrame, chargebacks: DataFrame, seconds: int = 2_592_000) -> DataFrame:
+    """Per merchant, its customers and how many of them paid there within ``seconds``
+    before their first reported fraud: where many did, cards may have been stolen.
+
+    A customer's payments to a merchant become one row before merchants are counted.
+    Few customers have reported fraud, and only their payments are compared with it.
+    """
+    reported = with_reported_fraud(archive.select("tx_id", "timestamp", "user_id", "merchant").distinct(), chargebacks, "_fraud")
+    rows = reported.select("user_id", "merchant", F.unix_seconds(strict_event_time("timestamp")).alias("_sec"), "_fraud").where(
+        "user_id IS NOT NULL AND _sec IS NOT NULL")
+    rows = cut_lineage(rows)
+    first = rows.where("_fraud = 1").groupBy("user_id").agg(F.min("_sec").alias("_first"))
+    first = F.broadcast(first) if first.count() <= BROADCAST_KEY_LIMIT else first
+    before = F.coalesce((F.col("_first") - F.col("_sec")).between(1, seconds), F.lit(False))
+    customers = (rows.where("merchant IS NOT NULL").join(first, "user_id", "left")
+                 .groupBy("merchant", "user_id").agg(F.max(before).alias("_victim")))
+    counted = customers.groupBy("merchant").agg(F.count("*").alias("users"), F.count_if("_victim").alias("later_victims"))
+    return counted.withColumn("victim_share", F.col("later_victims") / F.col("users"))
+
+
 def alert_precision(alerts: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per risk level, how many published alerts point to an archived transaction and
     which share of those carries the rule label (NULL if none does point to one).

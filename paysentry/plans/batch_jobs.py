@@ -294,3 +294,8 @@ def alert_precision_by_risk_level(spark: SparkSession, data_dir: str) -> DataFra
     """Whether alerts of a higher risk level are right more often."""
     return O.alert_precision(read_history(spark, table_path(data_dir, "alert_history")),
                              labelled_feature_frame(spark, data_dir))
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants by how many of their customers suffered fraud within 30 days of paying there."""
+    return O.common_purchase_points(archive(spark, data_dir), read_history(spark, table_path(data_dir, "chargebacks")))
