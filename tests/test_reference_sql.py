@@ -49,6 +49,7 @@ CASES = {
     "user_velocity_bursts": (B.user_velocity_bursts, "velocity_bursts", (), ["last_tx_id"]),
     "fraud_losses_caught": (B.fraud_losses_caught, "fraud_losses_caught", (), ["day"]),
     "alert_precision_by_risk_level": (B.alert_precision_by_risk_level, "alert_precision", ("features",), ["risk_level"]),
+    "common_purchase_points": (B.common_purchase_points, "common_purchase_points", (), ["merchant"]),
 }
 
 #: Jobs built on per-user ordered frames, also checked with tiny time buckets
