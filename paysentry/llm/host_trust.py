@@ -61,32 +61,34 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("source != '' AND target != ''").groupBy("source", "target").agg(F.sum("links").alias("links")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, most_rounds: int = 40, tolerance: float = 1e-4) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerated: float = 1.0) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of all hosts that either reaches.
 
-    ``seeds`` has ``kind`` ('trust' or 'distrust'), ``host`` and ``weight``; the weights
-    of a kind are brought to a sum of 1. Trust goes from source to target, distrust
-    back. Stops when a round moves less than ``tolerance``; ranks are written to the
-    shared folder every few rounds. What reaches a host without links ends there.
+    ``seeds`` has ``kind`` ('trust' or 'distrust'), ``host`` and ``weight``; all weights
+    together are brought to a sum of 1, so one seed counts as much in either kind. Trust
+    goes from source to target, distrust back. Every few rounds ranks are written to the
+    shared folder; the last time is when no further host was reached and on none the
+    answer to whether distrust is over ``tolerated`` times trust has changed since the
+    time before. What reaches a host without links ends there.
     """
     edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
         links.select(F.lit("distrust"), "target", "source", "links"))
     out = edges.groupBy("kind", "host").agg(F.sum("links").alias("total"))
     edges = stored(edges.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("total")).alias("share")), "host_edges")
-    sums = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    seeds = stored(seeds.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "host_seeds")
+    total = float(seeds.agg(F.sum("weight")).first()[0] or 1)
+    seeds = stored(seeds.select("kind", "host", (F.col("weight") / total).alias("rank")), "host_seeds")
     ranks, base = seeds, seeds.withColumn("rank", F.col("rank") * (1 - damping))
-    for at in range(0, most_rounds, 5):
-        before = ranks
+    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
+    before, now = None, ()
+    while now != before:
         for _ in range(5):
             moved = ranks.join(edges, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
             ranks = moved.union(base).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         ranks = stored(ranks, "host_ranks")
-        change = ranks.union(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if (change.agg(F.sum(F.abs("rank"))).first()[0] or 0.0) < tolerance:
-            break
-    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
-    return ranks.groupBy("host").agg(of("trust"), of("distrust"))
+        hosts = ranks.groupBy("host").agg(of("trust"), of("distrust"))
+        answer = F.xxhash64("host", F.col("distrust") > tolerated * F.col("trust")).cast("decimal(38,0)")
+        before, now = now, tuple(hosts.agg(F.count("*"), F.sum(answer)).first())
+    return hosts
 
 
 def judged(pages: DataFrame, rules: Sequence[Rule], tolerated: float = 1.0) -> DataFrame:
@@ -97,11 +99,12 @@ def judged(pages: DataFrame, rules: Sequence[Rule], tolerated: float = 1.0) -> D
     times its trust. A host that neither reaches, and a page whose url is NULL or has
     no host, is allowed: nothing speaks against it.
     """
-    pages = pages.drop("rule", "verdict", "trust", "distrust").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    others = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict", "trust", "distrust")])
+    pages = pages.select(others.alias("page"), "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     pages = pages.withColumn("fits", fitting_rule(rules))
     kind = F.when(F.col("fits.verdict") == "allow", "trust").otherwise("distrust")
     seeds = pages.where("fits IS NOT NULL AND host != ''").groupBy(kind.alias("kind"), "host").agg(F.count("*").alias("weight"))
-    ranks = spread(host_links(pages), seeds)
+    ranks = spread(host_links(pages), seeds, tolerated=tolerated)
     own = F.when(F.coalesce("distrust", F.lit(0.0)) > tolerated * F.coalesce("trust", F.lit(0.0)), "block").otherwise("allow")
-    return (pages.join(ranks, "host", "left").withColumn("rule", F.col("fits.rule"))
-            .withColumn("verdict", F.coalesce("fits.verdict", own)).drop("fits"))
+    return pages.join(ranks, "host", "left").select("page.*", "host", "path", F.col("fits.rule").alias("rule"),
+                                                    F.coalesce("fits.verdict", own).alias("verdict"), "trust", "distrust")

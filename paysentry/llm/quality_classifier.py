@@ -3,7 +3,8 @@
 A logistic model minimises the non-negative unbiased risk of positive-unlabelled
 learning: texts known to be good count as positives, any text stands for the
 mixture, and the estimated share of good texts (the class prior) tells how much of
-the mixture to take away again. Labels of bad texts serve only to estimate that share.
+the mixture to take away again. Labels of bad texts serve only to estimate that share;
+without any, it is estimated from the positives and the mixture.
 """
 
 from __future__ import annotations
@@ -50,6 +51,20 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int
     return weights
 
 
+def estimated_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, without any bad example.
+
+    Good texts are that share of the mixture everywhere, so in no region can the mixture
+    be rarer than the share times the positives. Regions are the best-scored parts of the
+    positives by a model that only tells them from the mixture; the tightest one counts.
+    """
+    *weights, constant = fit(positives, unlabelled, 0.5)
+    good, mixed = np.sort(positives @ weights), np.sort(unlabelled @ weights)
+    from_top = np.quantile(good, np.linspace(0, 0.8, 17))
+    above = lambda scores: 1 - np.searchsorted(scores, from_top, "left") / len(scores)
+    return float(np.clip((above(mixed) / above(good)).min(), 0.01, 0.99))
+
+
 def scored(measures: DataFrame, labels: DataFrame, most_rows: int = 20_000, key: str = "doc_id") -> DataFrame:
     """``measures`` with ``score``, the probability that a text is good.
 
@@ -67,10 +82,13 @@ def scored(measures: DataFrame, labels: DataFrame, most_rows: int = 20_000, key:
     mixture = picked(measures.withColumn("known", F.lit(0)))
     if not len(labelled) or not (labelled[:, 0] == 1).any():
         return measures.withColumn("score", F.lit(0.5))
-    prior = float(np.clip(labelled[:, 0].mean(), 0.01, 0.99))
-    centre, spread = mixture[:, 1:].mean(axis=0), mixture[:, 1:].std(axis=0) + 1e-6
+    over_all = measures.agg(*[F.avg(c) for c in features()], *[F.stddev_pop(c) for c in features()]).first()
+    centre, spread = np.array(over_all, float).reshape(2, -1)
+    spread = spread + 1e-6
     scaled = lambda rows: (rows[:, 1:] - centre) / spread
-    *weights, constant = fit(scaled(labelled[labelled[:, 0] == 1]), scaled(mixture), prior)
+    good, mixed = scaled(labelled[labelled[:, 0] == 1]), scaled(mixture)
+    prior = float(np.clip(labelled[:, 0].mean(), 0.01, 0.99)) if (labelled[:, 0] == 0).any() else estimated_prior(good, mixed)
+    *weights, constant = fit(good, mixed, prior)
     log_odds = F.lit(float(constant))
     for column, weight, middle, width in zip(features(), weights, centre, spread):
         log_odds = log_odds + (column - float(middle)) * float(weight / width)

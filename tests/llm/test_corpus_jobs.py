@@ -150,6 +150,14 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
+def test_classifier_learns_from_good_examples_alone(spark):
+    measures, good, bad = _rated(spark)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, good, 2)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_classifier.scored(measures, labels).collect()}
+    assert np.mean([scores[i] >= 0.3 for i in range(1, good, 2)]) >= 0.9
+    assert np.mean([scores[i] < 0.3 for i in range(good, good + bad)]) >= 0.9
+
+
 def test_personal_data_and_revealing_words(spark):
     mail = "jo.doe+x@mail.example.org"
     texts = [f"{_sentence(i)} write {mail} about Zanzibarite or {_sentence(50 + i)}" for i in range(4)]
@@ -246,12 +254,30 @@ def test_distrust_and_trust_reach_linked_hosts(spark):
     pages = [(1, "http://Good.org/a?b", link("friend.net")), (2, "http://bad.com/de/", ""), (3, "http://spam.net/", link("bad.com")),
              (4, "http://friend.net/x", None), (5, "http://alone.net", ""), (6, None, None), (7, "no address", "")]
     rules = [("org", "/", "allow"), ("com", "/de/", "block"), ("good.org", "/ab", "block")]
-    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("rule", F.lit("clash"))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("rule", F.lit("clash")).withColumn("fits", F.lit("kept"))
     rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in host_trust.judged(table, rules).collect()}
     assert rows == {1: ("good.org", "/a", "org/", "allow"), 2: ("bad.com", "/de/", "com/de/", "block"), 3: ("spam.net", "/", None, "block"),
                     4: ("friend.net", "/x", None, "allow"), 5: ("alone.net", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_ranks_equal_a_power_iteration(spark):
+    links = [("a", "b", 1), ("b", "c", 2), ("b", "a", 1), ("c", "a", 1), ("d", "c", 1), ("c", "e", 3)]
+    seeds = [("trust", "a", 3), ("distrust", "e", 1)]
+    found = host_trust.spread(spark.createDataFrame(links, "source string, target string, links long"),
+                              spark.createDataFrame(seeds, "kind string, host string, weight long")).collect()
+    hosts = "abcde"
+    for kind, start, weight in (("trust", 0, 0.75), ("distrust", 4, 0.25)):
+        step = np.zeros((5, 5))
+        for source, target, n in links:
+            a, b = hosts.index(source), hosts.index(target)
+            step[(b, a) if kind == "trust" else (a, b)] = n
+        step /= np.maximum(step.sum(axis=0), 1)
+        seed = np.eye(5)[start] * weight
+        expected = np.linalg.solve(np.eye(5) - 0.85 * step, 0.15 * seed)
+        got = {r.host: r[kind] for r in found}
+        assert np.allclose([got.get(h, 0.0) for h in hosts], expected, atol=0.1 * weight)
+
+
 def test_hosts_lead_to_the_domain_above_them(spark):
     hosts = ["www.bad.com", "bad.com", "a.b.shop.net", "shop.co.uk", "www.bad.com"]
     table = spark.createDataFrame([(f"http://{h}/{i}", "", h) for i, h in enumerate(hosts)], "url string, html string, host string")
