@@ -16,11 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.byte_pairs import REMEMBERED, Vocabulary, merge_pairs
+from paysentry.llm.byte_pairs import Vocabulary, merge_pairs
 from paysentry.llm.pieces import split
 
 #: States that a Python worker keeps at most; beyond that it compiles them anew.
-MOST_STATES = 80_000
+MOST_STATES = 250_000
+#: Counted pieces that a Python worker remembers at most.
+REMEMBERED = 600_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -50,7 +52,7 @@ class CountingTransducer:
 
     def _reset(self) -> None:
         self.states = {((b"", b"", 0),): 0}
-        self.suffixes = list(self.states)
+        self.suffixes: list[tuple] = list(self.states)
         self.arcs: list[dict[int, tuple[int, int]]] = [{}]
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
@@ -75,14 +77,26 @@ class CountingTransducer:
 
     def count(self, piece: bytes) -> int:
         """The number of tokens of ``piece``."""
-        if len(self.arcs) > MOST_STATES:
-            self._reset()
         state = total = 0
         for byte in piece:
-            state, change = self.arcs[state].get(byte) or self._arc(state, byte)
+            if (arc := self.arcs[state].get(byte)) is None:
+                arc = self._arc(self._after_renewal(state), byte)
+            state, change = arc
             total += change
         return total
 
+    def _after_renewal(self, state: int) -> int:
+        """``state``, after all other states are given up if there are too many."""
+        if len(self.arcs) <= MOST_STATES:
+            return state
+        suffixes = self.suffixes[state]
+        self._reset()
+        if suffixes not in self.states:
+            self.states[suffixes] = len(self.arcs)
+            self.suffixes.append(suffixes)
+            self.arcs.append({})
+        return self.states[suffixes]
+
 
 class TokenCounter:
     """Counts tokens as a ``tokenizer.json`` file of a byte-level BPE gives them,

@@ -119,6 +119,17 @@ def test_token_counts_equal_the_library(spark):
         assert row.n == len(library.encode(row.text or "", add_special_tokens=False).ids)
 
 
+def test_token_counts_hold_with_few_states(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        definition = file.read()
+    texts = ["".join(np.random.default_rng(i).choice(list("abcdefg"), 3000)) for i in range(3)] + ["plain words, again and again"]
+    expected = token_counts.TokenCounter(definition).count(texts)
+    monkeypatch.setattr(token_counts, "MOST_STATES", 100)
+    counter = token_counts.TokenCounter(definition)
+    assert counter.count(texts).tolist() == expected.tolist()
+    assert len(counter.transducer.arcs) <= 102
+
+
 def test_measures_of_small_texts():
     by_name = lambda text: dict(zip(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), measure(text)))
     assert by_name("a b c d e x a b c d e\n# é\n# é\n") == {
