@@ -169,6 +169,30 @@ def test_classifier_learns_from_good_examples_alone(spark):
     assert np.mean([scores[i] < 0.3 for i in range(good, good + bad)]) >= 0.9
 
 
+def test_risks_are_means_over_all_rows(spark):
+    rng = np.random.default_rng(3)
+    x, positive, weights = rng.normal(size=(50, 2)), rng.random(50) < 0.3, np.array([0.5, -1.0, 0.2])
+    rows = spark.createDataFrame([(bool(p), *map(float, r)) for p, r in zip(positive, x)], "positive boolean, x0 double, x1 double").repartition(5)
+    for side, (loss, slope, curve, row) in quality_classifier.mean_risks(rows, weights).items():
+        own = np.column_stack([x, np.ones(50)])[positive == side]
+        chance = 1 / (1 + np.exp(-own @ weights))
+        assert np.isclose(loss, -np.log(1 - chance).mean())
+        assert np.allclose(slope, (own * chance[:, None]).mean(axis=0)) and np.allclose(row, own.mean(axis=0))
+        assert np.allclose(curve, np.mean([c * (1 - c) * np.outer(r, r) for c, r in zip(chance, own)], axis=0))
+
+
+def test_classifier_takes_odd_labels_and_tables(spark):
+    measures, good, bad = _rated(spark)
+    named = measures.withColumns({name: F.lit("own") for name in ("known", "labelled", "quality", "positive", "x0", "score")})
+    labels = [(i, int(i < good)) for i in range(good + bad)] * 2 + [(None, 1), (None, 0), (0, 0), (1, None), (10**9, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    rows = quality_classifier.scored(named.union(named.where("doc_id < 3")), labels).collect()
+    assert len(rows) == good + bad + 5 and all(r.known == r.quality == r.x0 == "own" and 0 <= r.score <= 1 for r in rows)
+    assert np.mean([(r.score >= 0.3) == (r.doc_id < good) for r in rows if r.doc_id < good + bad]) >= 0.9
+    assert {r.score for r in quality_classifier.scored(measures, labels.where("quality = 0")).collect()} == {0.5}
+    assert quality_classifier.scored(measures.limit(0), labels).count() == 0
+
+
 def test_personal_data_and_revealing_words(spark):
     mail = "jo.doe+x@mail.example.org"
     texts = [f"{_sentence(i)} write {mail} about Zanzibarite or {_sentence(50 + i)}" for i in range(4)]
