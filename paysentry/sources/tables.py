@@ -97,6 +97,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` (any Hadoop-supported URI)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [e.getPath().getName() for e in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the new version of the table at ``path``.
 
