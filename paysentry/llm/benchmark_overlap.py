@@ -89,8 +89,9 @@ def with_overlap(documents: DataFrame, items: DataFrame, text: str = "text") ->
     Columns of these names are replaced. NULL and empty texts have no words and share
     nothing; an item whose id is NULL is found but not listed.
     """
-    keyed = documents.withColumn("text_key", F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
-    hits = shared_passages(keyed.select("text_key", F.col(text).alias("text")), items)
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in ("n_words", "n_hit", "item_ids")])
+    keyed = documents.select(others.alias("document"), F.col(text).alias("text"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key"))
+    hits = shared_passages(keyed.select("text_key", "text"), items)
     ends = F.aggregate(F.sort_array(F.col("passages")), F.expr("named_struct('until', 0, 'words', 0L)"), lambda done, p: F.struct(
         F.greatest(done["until"], p["start"] + p["length"]).alias("until"),
         (done["words"] + F.greatest(p["start"] + p["length"] - F.greatest(done["until"], p["start"]), F.lit(0))).alias("words")),
@@ -98,7 +99,7 @@ def with_overlap(documents: DataFrame, items: DataFrame, text: str = "text") ->
     found = stored(hits.groupBy("text_key").agg(F.collect_set(F.struct("start", "length")).alias("passages"),
                                                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
                    .select("text_key", ends.alias("n_hit"), "item_ids"), "shared_passages")
-    return (keyed.drop("n_hit", "item_ids").withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-            .join(broadcast_if_small(found), "text_key", "left").drop("text_key")
-            .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")),
-                          "item_ids": F.coalesce("item_ids", F.expr("CAST(array() AS array<string>)"))}))
+    return keyed.join(broadcast_if_small(found), "text_key", "left").select(
+        "document.*", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("item_ids", F.expr("CAST(array() AS array<string>)")).alias("item_ids"))
