@@ -26,9 +26,11 @@ from paysentry.operators.ordering import (
     WIDTH,
     attach_bucket_widths,
     bucket_of,
+    key_sizes,
     keyed_running_totals,
     next_in_order,
     previous_in_order,
+    spread_by_bucket,
     surrogate_key,
 )
 
@@ -52,12 +54,13 @@ def dedupe_transactions(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _timeline(archive: DataFrame, key_col: str, rows_per_bucket: int) -> DataFrame:
+def _timeline(archive: DataFrame, key_col: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
     """Archive rows with event time, epoch second, surrogate key and bucket
-    widths attached."""
+    widths attached, and their number."""
     base = with_event_time(archive).select(
         "*", F.unix_seconds(F.col("tx_timestamp")).alias("_sec"), surrogate_key(key_col).alias(KEY))
-    return attach_bucket_widths(base, KEY, "_sec", rows_per_bucket)
+    n_rows, n_heavy = key_sizes(base, KEY, rows_per_bucket)
+    return attach_bucket_widths(base, KEY, "_sec", rows_per_bucket, n_heavy=n_heavy), n_rows
 
 
 def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "user_id",
@@ -73,7 +76,8 @@ def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "use
     two results on (``_key``, ``_bucket``, ``tx_id``) need no further shuffle.
     """
     cols = archive.columns
-    base = _timeline(archive, key_col, rows_per_bucket).withColumn("_c", amount_cents("amount"))
+    base, n_rows = _timeline(archive, key_col, rows_per_bucket)
+    base = base.withColumn("_c", amount_cents("amount"))
     has = F.col("_c").isNotNull().cast("long")
     names = list(frames)
     zero = F.lit(0).cast("long")
@@ -93,10 +97,8 @@ def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "use
         *[((-F.col("_c")) if n == name else zero).alias(f"_ws_{n}") for n in names]))
         for i, name in enumerate(names, start=1)]
     events = base.select(KEY, WIDTH, SALTS, F.inline(F.array_compact(F.array(data, *expiries))))
-    events = (events.withColumn(BUCKET, bucket_of(F.col("_at"), F.col("tx_id")))
-              .drop(WIDTH, SALTS)
-              .repartition(KEY, BUCKET)
-              .distinct())
+    events = events.withColumn(BUCKET, bucket_of(F.col("_at"), F.col("tx_id"))).drop(WIDTH, SALTS)
+    events = spread_by_bucket(events, n_rows).distinct()
     weights = [f"_wn_{n}" for n in names] + [f"_ws_{n}" for n in names]
     totals = keyed_running_totals(events, "_at", weights, prefix="_cum")
     return totals.where(F.col("_kind") == 0).select(
@@ -144,11 +146,9 @@ def trailing_average(archive: DataFrame, key_col: str = "user_id", seconds: int
 def _deduped_timeline(archive: DataFrame, key_col: str, rows_per_bucket: int) -> DataFrame:
     """Distinct archive rows with time, second, key and bucket, partitioned by
     (key, bucket)."""
-    base = _timeline(archive, key_col, rows_per_bucket)
-    return (base.withColumn(BUCKET, bucket_of(F.col("_sec"), F.col("tx_id")))
-            .drop(WIDTH, SALTS)
-            .repartition(KEY, BUCKET)
-            .distinct())
+    base, n_rows = _timeline(archive, key_col, rows_per_bucket)
+    rows = base.withColumn(BUCKET, bucket_of(F.col("_sec"), F.col("tx_id"))).drop(WIDTH, SALTS)
+    return spread_by_bucket(rows, n_rows).distinct()
 
 
 def trailing_distinct_count(archive: DataFrame, value_col: str, out: str,
@@ -163,11 +163,11 @@ def trailing_distinct_count(archive: DataFrame, value_col: str, out: str,
     value never overlap and a running total counts distinct values. Rows
     without a time take the distinct count over their user's untimed rows.
     """
-    rows = _timeline(archive, key_col, rows_per_bucket)
+    rows, n_rows = _timeline(archive, key_col, rows_per_bucket)
     rows = rows.withColumn(BUCKET, bucket_of(F.col("_sec"), F.col("tx_id")))
     occurrences = (rows.where(F.col("_sec").isNotNull() & F.col(value_col).isNotNull())
-                   .select(KEY, WIDTH, SALTS, BUCKET, F.col(value_col).alias("_v"), "_sec")
-                   .repartition(KEY, BUCKET).distinct())
+                   .select(KEY, WIDTH, SALTS, BUCKET, F.col(value_col).alias("_v"), "_sec"))
+    occurrences = spread_by_bucket(occurrences, n_rows).distinct()
     nxt = next_in_order(occurrences, [KEY, "_v"], "_sec", out="_next")
     end = F.least(F.col("_sec") + F.lit(seconds + 1), F.coalesce(F.col("_next"), F.col("_sec") + F.lit(seconds + 1)))
     data = rows.select(KEY, WIDTH, SALTS, F.col("_sec").alias("_at"), F.lit(0).cast("long").alias("_w"),
@@ -179,9 +179,8 @@ def trailing_distinct_count(archive: DataFrame, value_col: str, out: str,
                       F.lit(2).alias("_kind"), F.col("_v"), *marks)
     events = (data.unionByName(starts).unionByName(ends)
               .withColumn(BUCKET, bucket_of(F.col("_at"), F.col("tx_id")))
-              .drop(WIDTH, SALTS)
-              .repartition(KEY, BUCKET)
-              .distinct())
+              .drop(WIDTH, SALTS))
+    events = spread_by_bucket(events, n_rows).distinct()
     counted = keyed_running_totals(events, "_at", ["_w"]).where(F.col("_kind") == 0)
     # Untimed rows share one frame per user: a one-row-per-user distinct count.
     untimed_counts = (rows.where(F.col("_sec").isNull())

@@ -27,11 +27,15 @@ the frame is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Target number of rows per (key, time bucket) partition for heavy keys.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+DEFAULT_ROWS_PER_BUCKET = 100_000
+#: How many rows of a table one task gets to order, about.
+ROWS_PER_TASK = 250_000
 #: The largest heavy-key table joined by broadcast; beyond it a shuffle join is
 #: used (and adaptive execution splits skewed partitions).
 BROADCAST_KEY_LIMIT = 200_000
@@ -56,11 +60,27 @@ def surrogate_key(col: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("1"), c), F.lit("0"))
 
 
+def key_sizes(df: DataFrame, key: str, rows_per_bucket: int) -> tuple[int, int]:
+    """The number of rows, and that of keys with more than ``rows_per_bucket`` of them."""
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows, heavy = sizes.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.count_if(F.col("_n") > rows_per_bucket)).first()
+    return rows, heavy
+
+
 def heavy_keys(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
     """Keys with more than ``rows_per_bucket`` rows."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket).select(key)
 
 
+def spread_by_bucket(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Partition ``df`` by (key, bucket). The number of partitions grows with ``rows``, the
+    size of the table that ``df`` comes from, so that the memory of a task does not."""
+    tasks = math.ceil(rows / rows_per_task)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(KEY, BUCKET)
+    return df.repartition(tasks, KEY, BUCKET)
+
+
 def bucket_widths(df: DataFrame, key: str, order: str, rows_per_bucket: int) -> DataFrame:
     """For each key of ``df``, the bucket width (in order units) and the number of
     salt buckets for rows without an order value.
@@ -80,15 +100,15 @@ def bucket_widths(df: DataFrame, key: str, order: str, rows_per_bucket: int) ->
 
 def attach_bucket_widths(df: DataFrame, key: str, order: str,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                         broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+                         broadcast_limit: int = BROADCAST_KEY_LIMIT, n_heavy: int | None = None) -> DataFrame:
     """Add each row's key width and salt count (NULL for light keys).
 
     The heavy-key table is at most ``rows / rows_per_bucket`` rows. Its size is
-    measured first: empty means no join at all, up to ``broadcast_limit`` rows
+    measured first, unless given as ``n_heavy``: empty means no join at all, up to ``broadcast_limit`` rows
     it is broadcast, and beyond that it is joined with a shuffle.
     """
     heavy = heavy_keys(df, key, rows_per_bucket)
-    n_heavy = heavy.count()
+    n_heavy = heavy.count() if n_heavy is None else n_heavy
     if n_heavy == 0:
         return df.withColumn(WIDTH, F.lit(None).cast("long")).withColumn(SALTS, F.lit(None).cast("long"))
     small = (lambda side: F.broadcast(side)) if n_heavy <= broadcast_limit else (lambda side: side)

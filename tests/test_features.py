@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysentry.operators.features import location_variance, merchant_diversity, spend_velocity, trailing_features
 from paysentry.operators.labels import high_value, velocity_spike
+from paysentry.operators.ordering import ROWS_PER_TASK, spread_by_bucket
 
 # Made-up transactions: (tx_id, timestamp, user, amount), then the expected
 # hourly count, 30-day average, velocity rule and high-value rule.
@@ -118,3 +120,11 @@ def test_distinct_counts_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(FT, "BROADCAST_KEY_LIMIT", 0)
     got = {r.tx_id: r.merchant_count_30d for r in FT.merchant_diversity(df, rows_per_bucket=1).collect()}
     assert got == want
+
+
+def test_tasks_grow_in_number_with_the_table(spark):
+    rows = spark.range(900).selectExpr("CAST(id % 30 AS STRING) AS _key", "id % 7 AS _bucket")
+    spread = spread_by_bucket(rows, 40 * ROWS_PER_TASK)
+    assert spread.rdd.getNumPartitions() == 40
+    assert spread.withColumn("part", F.spark_partition_id()).groupBy("_key", "_bucket").agg(
+        F.count_distinct("part").alias("parts")).where("parts > 1").count() == 0
