@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime
 import json
 import time
+from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -180,3 +182,19 @@ def test_no_alerts_gives_zero_kpis(spark, scratch):
     row = SM.read_kpis(spark, f"{scratch}/nothing").first()
     assert (row.alert_count, row.total_amount, row.max_probability_pct) == (0, 0.0, 0.0)
     assert (row.total_amount_text, row.max_probability_text) == ("$0.00", "0.00%")
+
+
+def test_features_in_order_fold_a_batch_in_once(monkeypatch):
+    rng, size = np.random.default_rng(5), 1000
+    sec = np.where(rng.random(size) < 0.05, np.nan, rng.integers(0, 2 * ST.THIRTY_DAYS, size) // 900 * 900)
+    cents = rng.integers(-500, 9000, size)
+    rows = pd.DataFrame({"kafka_partition": 0, "kafka_offset": range(size), "_amount_text": "1", "_sec": sec, "_cents": cents, "_n": 1,
+                         "_history": False, "_arrived": range(size), "timestamp": "", "merchant": "", "location": ""})
+    folded, add = [], ST._UserState.add
+    monkeypatch.setattr(ST._UserState, "add", lambda self, part: folded.append(len(part)) or add(self, part))
+    found = pd.concat(ST.in_order_state_fn(("u",), iter([rows]), SimpleNamespace(exists=False, update=lambda state: None)))
+    assert sorted(folded) == [0, size]
+    for i, count in enumerate(found.user_tx_count_1h):
+        before = sec[: i + 1]
+        frame = np.isnan(before) if np.isnan(sec[i]) else (before <= sec[i]) & (before >= sec[i] - ST.HOUR)
+        assert count == frame.sum()
