@@ -198,3 +198,24 @@ def test_features_in_order_fold_a_batch_in_once(monkeypatch):
         before = sec[: i + 1]
         frame = np.isnan(before) if np.isnan(sec[i]) else (before <= sec[i]) & (before >= sec[i] - ST.HOUR)
         assert count == frame.sum()
+
+
+def test_exact_features_keep_many_users_in_few_states(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "USER_GROUPS", 2)
+    source, out, ck = f"{scratch}/src", f"{scratch}/features", f"{scratch}/ck"
+    # Made-up payments of twelve users, one of them NULL, in the same seconds and without a time.
+    users, times = [None, *"ABCDEFGHIJK"], ["2026-01-01 00:00:00", "2026-01-01 00:50:00", "2026-01-01 01:00:00", "9999-12-31 23:59:59", "bad", None]
+    rows = [_tx(when, user, float(i + 10 * k)) for k, when in enumerate(times * 2) for i, user in enumerate(users)]
+    _write_batch(spark, source, 0, rows[:70])
+    _write_batch(spark, source, 70, rows[70:])
+    _write_batch(spark, source, len(rows), [_tx("2100-01-01 00:00:00", "marker", None)], "2100-01-01")
+    query = ST.trailing_feature_stream(read_message_stream(spark, source, options={"maxFilesPerTrigger": "1"}), out, ck,
+                                       lateness="2 hours", end_of_input="2099-01-01 00:00:00", trigger=TRIGGER)
+    _drain(query)
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 3
+    got = spark.read.parquet(out).select("kafka_offset", "user_id", "user_tx_count_1h", "user_avg_amount_30d").toPandas()
+    table = spark.createDataFrame([(i, r["timestamp"], r["user_id"], r["amount"]) for i, r in enumerate(rows)],
+                                  "tx_id long, timestamp string, user_id string, amount double")
+    want = trailing_features(table).where("tx_timestamp IS NULL OR year(tx_timestamp) < 9999").select(
+        F.col("tx_id").alias("kafka_offset"), "user_id", "user_tx_count_1h", "user_avg_amount_30d").toPandas()
+    assert_same_rows(got[got["kafka_offset"].isin(want["kafka_offset"])], want, ["kafka_offset"])
