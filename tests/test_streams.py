@@ -18,6 +18,7 @@ from paysentry.sources.schemas import MESSAGE_SCHEMA
 from paysentry.sources.tables import read_message_stream
 from paysentry.streaming import archive as SA
 from paysentry.streaming import monitoring as SM
+from paysentry.streaming import scoring as SS
 from paysentry.streaming import trailing as ST
 
 TRIGGER = {"processingTime": "300 milliseconds"}
@@ -219,3 +220,11 @@ def test_exact_features_keep_many_users_in_few_states(spark, scratch, monkeypatc
     want = trailing_features(table).where("tx_timestamp IS NULL OR year(tx_timestamp) < 9999").select(
         F.col("tx_id").alias("kafka_offset"), "user_id", "user_tx_count_1h", "user_avg_amount_30d").toPandas()
     assert_same_rows(got[got["kafka_offset"].isin(want["kafka_offset"])], want, ["kafka_offset"])
+
+
+def test_positions_of_a_large_batch_are_counted_in_several_tasks(spark):
+    # 250,000 made-up arrivals, many of them at the same time.
+    batch = spark.range(250_000).select(F.timestamp_seconds(F.floor(F.col("id") / 3)).alias("broker_time"), "id")
+    placed = SS.batch_positions(batch, ["broker_time", "id"])
+    assert placed.where("_position != id + 1").isEmpty() and placed.count() == 250_000
+    assert placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 250_000
