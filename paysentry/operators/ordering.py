@@ -76,7 +76,8 @@ def spread_by_bucket(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TAS
     """Partition ``df`` by (key, bucket). The number of partitions grows with ``rows``, the
     size of the table that ``df`` comes from, so that the memory of a task does not."""
     tasks = math.ceil(rows / rows_per_task)
-    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    # Without a number, small partitions may be merged, but never to fewer than there are cores.
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
         return df.repartition(KEY, BUCKET)
     return df.repartition(tasks, KEY, BUCKET)
 

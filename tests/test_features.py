@@ -128,3 +128,11 @@ def test_tasks_grow_in_number_with_the_table(spark):
     assert spread.rdd.getNumPartitions() == 40
     assert spread.withColumn("part", F.spark_partition_id()).groupBy("_key", "_bucket").agg(
         F.count_distinct("part").alias("parts")).where("parts > 1").count() == 0
+
+
+def test_merged_partitions_keep_the_task_size(spark):
+    rows = spark.range(900).selectExpr("CAST(id % 30 AS STRING) AS _key", "id % 7 AS _bucket")
+    tasks = spark.sparkContext.defaultParallelism + 1
+    spread = spread_by_bucket(rows, tasks * ROWS_PER_TASK)
+    assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
+    assert spread.rdd.getNumPartitions() == tasks
