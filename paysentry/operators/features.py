@@ -6,15 +6,22 @@ Frames follow one definition throughout: the rows of the same ``user_id``
 peers; a user's rows without a parsed time form one frame of their own. NaN and
 infinite amounts count as missing.
 
-All frame aggregates are computed as running totals of signed integer events
-(see :mod:`paysentry.operators.ordering`), which keeps them exact, linear in the
+All frame aggregates are computed from running totals of integers (see
+:mod:`paysentry.operators.ordering`), which keeps them exact, linear in the
 number of rows and safe against users that hold a large share of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paysentry.functions import amount_cents, rounded_mean, strict_event_time
 from paysentry.operators.ordering import (
@@ -33,6 +40,7 @@ from paysentry.operators.ordering import (
     spread_by_bucket,
     surrogate_key,
 )
+from paysentry.session import ship_library_code
 
 HOUR_SECONDS = 3600
 THIRTY_DAYS_SECONDS = 2_592_000
@@ -67,44 +75,99 @@ def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "use
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Deduplicate the archive and give every row, for each named frame of
     ``seconds``, the count ``_n_<name>`` and cent sum ``_s_<name>`` of the
-    non-missing amounts in that frame.
+    non-missing amounts in that frame, and ``_previous``, the second of the user's
+    previous timed row in order of (event time, tx_id).
 
-    Each row adds (1, cents) at its second; per frame, an expiry event subtracts
-    them one second after the row leaves the frame. One shuffle, on (user, time
-    bucket), serves deduplication, the running totals and the bucket offsets.
-    The result keeps the internal ``_key`` and ``_bucket`` columns, so joins of
-    two results on (``_key``, ``_bucket``, ``tx_id``) need no further shuffle.
+    One shuffle, on (user, time bucket), brings together what a frame needs. Most users
+    have one bucket, whose frames are differences of running totals. A user who is split
+    into several also sends, per frame, an expiry event to the bucket in which a row
+    leaves the frame, and gets what earlier buckets hold from a table of one row per bucket.
     """
     cols = archive.columns
     base, n_rows = _timeline(archive, key_col, rows_per_bucket)
-    base = base.withColumn("_c", amount_cents("amount"))
-    has = F.col("_c").isNotNull().cast("long")
-    names = list(frames)
-    zero = F.lit(0).cast("long")
-
-    # One scan emits every row's events: the row itself, then one expiry event
-    # per frame for rows with a time and an amount.
-    data = F.struct(
-        *[F.col(c) for c in cols], F.col("tx_timestamp"), F.lit(0).alias("_kind"), F.col("_sec").alias("_at"),
-        *[has.alias(f"_wn_{n}") for n in names],
-        *[F.coalesce(F.col("_c"), zero).alias(f"_ws_{n}") for n in names])
+    base = base.withColumn("_c", amount_cents("amount")).withColumn("_split", F.col(WIDTH).isNotNull())
+    data = F.struct(*cols, "tx_timestamp", F.lit(0).alias("_kind"), F.col("_sec").alias("_at"), "_c")
     blank = [F.lit(None).cast(archive.schema[c].dataType).alias(c) if c != "tx_id" else F.col(c) for c in cols]
-    expiring = F.col("_sec").isNotNull() & F.col("_c").isNotNull()
+    expiring = F.col("_split") & F.col("_sec").isNotNull() & F.col("_c").isNotNull()
     expiries = [F.when(expiring, F.struct(
         *blank, F.lit(None).cast("timestamp").alias("tx_timestamp"), F.lit(i).alias("_kind"),
-        (F.col("_sec") + F.lit(frames[name] + 1)).alias("_at"),
-        *[(F.lit(-1).cast("long") if n == name else zero).alias(f"_wn_{n}") for n in names],
-        *[((-F.col("_c")) if n == name else zero).alias(f"_ws_{n}") for n in names]))
-        for i, name in enumerate(names, start=1)]
-    events = base.select(KEY, WIDTH, SALTS, F.inline(F.array_compact(F.array(data, *expiries))))
+        (F.col("_sec") + F.lit(seconds + 1)).alias("_at"), (-F.col("_c")).alias("_c")))
+        for i, seconds in enumerate(frames.values(), start=1)]
+    events = base.select(KEY, WIDTH, SALTS, "_split", F.inline(F.array_compact(F.array(data, *expiries))))
     events = events.withColumn(BUCKET, bucket_of(F.col("_at"), F.col("tx_id"))).drop(WIDTH, SALTS)
     events = spread_by_bucket(events, n_rows).distinct()
-    weights = [f"_wn_{n}" for n in names] + [f"_ws_{n}" for n in names]
-    totals = keyed_running_totals(events, "_at", weights, prefix="_cum")
-    return totals.where(F.col("_kind") == 0).select(
-        *cols, "tx_timestamp", KEY, BUCKET,
-        *[F.col(f"_cum_wn_{n}").alias(f"_n_{n}") for n in names],
-        *[F.col(f"_cum_ws_{n}").alias(f"_s_{n}") for n in names])
+
+    joined = events.join(_earlier_buckets(events, frames), on=[KEY, BUCKET], how="left")
+    kept = [*cols, "tx_timestamp", KEY, BUCKET]
+    added = ["_previous", *[f"_{what}_{name}" for name in frames for what in "ns"]]
+    schema = StructType([StructField(c, events.schema[c].dataType) for c in kept] + [StructField(c, LongType()) for c in added])
+    ship_library_code()
+    return joined.mapInArrow(partial(_totals_of_task, frames=frames, kept=kept), schema)
+
+
+def _earlier_buckets(events: DataFrame, frames: dict[str, int]) -> DataFrame:
+    """For each bucket of users who have several, what their other buckets add to its
+    frames: earlier ones to a timed bucket, all others without times to one without."""
+    kind, amount, timed = F.col("_kind"), F.col("_c"), F.col(BUCKET) >= 0
+    sums = {}
+    for i, name in enumerate(frames, start=1):
+        counted = F.when(kind == 0, amount.isNotNull().cast("long")).when(kind == i, F.lit(-1)).otherwise(F.lit(0))
+        sums |= {f"_n_{name}": F.sum(counted), f"_s_{name}": F.coalesce(F.sum(F.when(kind.isin(0, i), amount)), F.lit(0))}
+    totals = events.groupBy(KEY, BUCKET).agg(
+        F.max(F.when(timed & (kind == 0), F.col("_at"))).alias("_last"),
+        *[total.alias(f"_own{name}") for name, total in sums.items()])
+    same = Window.partitionBy(KEY, timed)
+    before = same.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    others = totals.select(KEY, BUCKET, F.count("*").over(Window.partitionBy(KEY)).alias("_buckets"), F.max("_last").over(before).alias("_carried"), *[
+        F.when(timed, F.sum(f"_own{name}").over(before)).otherwise(F.sum(f"_own{name}").over(same) - F.col(f"_own{name}"))
+        .alias(f"_other{name}") for name in sums])
+    return others.where("_buckets > 1").drop("_buckets")
+
+
+def _totals_of_task(batches: Iterator[pa.RecordBatch], frames: dict[str, int], kept: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows among a task's events, which hold whole buckets, with their frame totals."""
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches).combine_chunks()
+    numbers = lambda name, missing=0: pc.fill_null(table[name], missing).to_numpy()
+    key = pc.dictionary_encode(table[KEY]).combine_chunks().indices.to_numpy().astype("int64")
+    buckets, bucket = np.unique(numbers(BUCKET), return_inverse=True)
+    group = np.unique(key * len(buckets) + bucket, return_inverse=True)[1]
+
+    # Groups lie one after another on a line, further apart than any frame is long.
+    at = numbers("_at", table["_at"].combine_chunks().drop_null()[0].as_py() if table["_at"].null_count < len(table) else 0)
+    at = at - at.min()
+    start = group * (at.max() + max(frames.values()) + 1)
+    place = start + at
+    order = np.argsort(place, kind="stable")
+    line, kind = place[order], numbers("_kind")
+    rows = np.flatnonzero(kind == 0)
+    end = np.searchsorted(line, place[rows], side="right")
+    split, cents, counted = numbers("_split", False), numbers("_c"), pc.is_valid(table["_c"]).to_numpy()
+    found = table.take(pa.array(rows)) if len(rows) < len(table) else table
+    out = found.select(kept).append_column("_previous", _previous_second(found, place[rows], group[rows]))
+    for i, (name, seconds) in enumerate(frames.items(), start=1):
+        # Expiry events end the frames of split users.
+        first = np.searchsorted(line, np.where(split, start, place - seconds)[rows], side="left")
+        own = np.where(kind == 0, 1, np.where(kind == i, -1, 0))
+        for column, weights in ((f"_n_{name}", own * counted), (f"_s_{name}", np.where(own != 0, cents, 0))):
+            total = np.concatenate([[0], np.cumsum(weights[order])])
+            other = pc.fill_null(found[f"_other{column}"], 0).to_numpy()
+            out = out.append_column(column, pa.array(total[end] - total[first] + other))
+    yield from out.to_batches(max_chunksize=10_000)
+
+
+def _previous_second(rows: pa.Table, place: np.ndarray, group: np.ndarray) -> pa.Array:
+    """For each timed row, the second of the one before it in its group, or else the one
+    carried over from earlier buckets."""
+    order = np.lexsort((pc.rank(rows["tx_id"], null_placement="at_start").to_numpy(), place))
+    follows = np.zeros(len(order), dtype=bool)
+    follows[order[1:]] = group[order[1:]] == group[order[:-1]]
+    before = np.zeros(len(order), dtype="int64")
+    before[order[1:]] = order[:-1]
+    previous = pc.if_else(pa.array(follows), rows["_at"].take(pa.array(before)), rows["_carried"])
+    return pc.if_else(pc.is_valid(rows["_at"]), previous, pa.scalar(None, pa.int64()))
 
 
 def trailing_features(archive: DataFrame, key_col: str = "user_id",
@@ -214,14 +277,11 @@ def spend_velocity(archive: DataFrame, key_col: str = "user_id", seconds: int =
     seconds to the user's previous timed transaction in (time, tx_id) order
     (NULL for the first and for untimed rows).
 
-    The previous-row lookup runs on the frame totals' output, which is already
-    partitioned by (user, time bucket), so it adds no shuffle of the rows.
+    Both come from one pass over the user's rows.
     """
-    spend = frame_totals(archive, {"spend": seconds}, key_col, rows_per_bucket).select(
-        "tx_id", KEY, BUCKET, key_col, F.unix_seconds("tx_timestamp").alias("_sec"),
-        F.when(F.col("_n_spend") > 0, F.col("_s_spend") / F.lit(100.0)).alias("amount_sum_1h"))
-    return previous_in_order(spend, ["_sec", "tx_id"], [], out="_prev").select(
-        "tx_id", key_col, "amount_sum_1h", (F.col("_sec") - F.col("_prev._sec")).alias("seconds_since_last"))
+    return frame_totals(archive, {"spend": seconds}, key_col, rows_per_bucket).select(
+        "tx_id", key_col, F.when(F.col("_n_spend") > 0, F.col("_s_spend") / F.lit(100.0)).alias("amount_sum_1h"),
+        (F.unix_seconds("tx_timestamp") - F.col("_previous")).alias("seconds_since_last"))
 
 
 def merchant_diversity(archive: DataFrame, key_col: str = "user_id", seconds: int = THIRTY_DAYS_SECONDS,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,27 @@ def test_merged_partitions_keep_the_task_size(spark):
     spread = spread_by_bucket(rows, tasks * ROWS_PER_TASK)
     assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
     assert spread.rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 7])
+def test_frames_and_gaps_match_brute_force(spark, rows_per_bucket):
+    # Made-up payments of two users, with ties, untimed rows and missing amounts.
+    rows = [(i, f"2026-0{1 + i % 3}-{1 + i * 7 % 28:02d} 0{i % 4}:{i * 13 % 60:02d}:00" if i % 9 else None, "AB"[i % 5 == 0],
+             None if i % 11 == 0 else i + 0.25) for i in range(120)]
+    rows += [(i + 200, *row[1:]) for i, row in enumerate(rows[:40])]
+    df = _archive(spark, [*rows, rows[3]])
+    sums = _brute(rows, 2, 3600, lambda f: [s[3] for s in f if s[3] is not None])
+    want = {i: sum(amounts) if amounts else None for i, amounts in sums.items()}
+    gaps = {}
+    for user in "AB":
+        timed = sorted((datetime.datetime.fromisoformat(r[1]), r[0]) for r in rows if r[1] and r[2] == user)
+        gaps |= {timed[0][1]: None} | {b[1]: (b[0] - a[0]).total_seconds() for a, b in zip(timed, timed[1:])}
+    got = {r.tx_id: (r.amount_sum_1h, r.seconds_since_last) for r in spend_velocity(df, rows_per_bucket=rows_per_bucket).collect()}
+    assert got == {i: (want[i], gaps.get(i)) for i in want}
+    counts = {r.tx_id: r.user_tx_count_1h for r in trailing_features(df, rows_per_bucket=rows_per_bucket).collect()}
+    assert counts == {i: len(amounts) for i, amounts in sums.items()}
+
+
+def test_spend_and_gaps_come_from_one_pass(spark):
+    plan = spend_velocity(_archive(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "lag(" not in plan
