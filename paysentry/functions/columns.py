@@ -16,7 +16,7 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Exactly four-two-two digits, a blank, two-two-two digits: zero-padded fields,
 # no fraction, no zone, no 'T'.
-_STRICT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STRICT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,14 +32,14 @@ def strict_event_time(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; anything else is NULL.
 
     The shape check rejects ISO 'T' forms, fractions, unpadded fields and bare
-    digits; ``try_to_timestamp`` then rejects impossible calendar dates. An
+    digits; the cast then rejects impossible calendar dates. An
     explicit ``+00:00`` offset makes the result independent of the session time
     zone.
     """
     t = _col(text)
     return F.when(
         t.rlike(_STRICT_TIME_SHAPE),
-        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(EVENT_TIME_FORMAT + "XXX")),
+        F.concat(t, F.lit("+00:00")).try_cast("timestamp"),
     )
 
 

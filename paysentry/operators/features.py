@@ -44,6 +44,8 @@ from paysentry.session import ship_library_code
 
 HOUR_SECONDS = 3600
 THIRTY_DAYS_SECONDS = 2_592_000
+#: The kind of event that brings what other buckets add to a bucket. Rows are of kind 0, expiries above.
+CARRIED = -1
 
 
 def with_event_time(df: DataFrame, text: str = "timestamp", out: str = "tx_timestamp",
@@ -78,10 +80,12 @@ def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "use
     non-missing amounts in that frame, and ``_previous``, the second of the user's
     previous timed row in order of (event time, tx_id).
 
-    One shuffle, on (user, time bucket), brings together what a frame needs. Most users
-    have one bucket, whose frames are differences of running totals. A user who is split
-    into several also sends, per frame, an expiry event to the bucket in which a row
-    leaves the frame, and gets what earlier buckets hold from a table of one row per bucket.
+    One shuffle, on (user, time bucket), brings together what a frame needs, copies of a
+    row included. Most users have one bucket, whose frames are differences of running
+    totals. A user who is split into several also sends, per frame, an expiry event to the
+    bucket in which a row leaves the frame, and gets what earlier buckets hold as one more
+    event per bucket. Those come from the rows of split users alone, so they stay few
+    however many users there are.
     """
     cols = archive.columns
     base, n_rows = _timeline(archive, key_col, rows_per_bucket)
@@ -89,20 +93,19 @@ def frame_totals(archive: DataFrame, frames: dict[str, int], key_col: str = "use
     data = F.struct(*cols, "tx_timestamp", F.lit(0).alias("_kind"), F.col("_sec").alias("_at"), "_c")
     blank = [F.lit(None).cast(archive.schema[c].dataType).alias(c) if c != "tx_id" else F.col(c) for c in cols]
     expiring = F.col("_split") & F.col("_sec").isNotNull() & F.col("_c").isNotNull()
-    expiries = [F.when(expiring, F.struct(
+    expiries = [F.struct(
         *blank, F.lit(None).cast("timestamp").alias("tx_timestamp"), F.lit(i).alias("_kind"),
-        (F.col("_sec") + F.lit(seconds + 1)).alias("_at"), (-F.col("_c")).alias("_c")))
+        (F.col("_sec") + F.lit(seconds + 1)).alias("_at"), (-F.col("_c")).alias("_c"))
         for i, seconds in enumerate(frames.values(), start=1)]
-    events = base.select(KEY, WIDTH, SALTS, "_split", F.inline(F.array_compact(F.array(data, *expiries))))
+    events = base.select(KEY, WIDTH, SALTS, "_split", F.inline(F.when(expiring, F.array(data, *expiries)).otherwise(F.array(data))))
     events = events.withColumn(BUCKET, bucket_of(F.col("_at"), F.col("tx_id"))).drop(WIDTH, SALTS)
-    events = spread_by_bucket(events, n_rows).distinct()
-
-    joined = events.join(_earlier_buckets(events, frames), on=[KEY, BUCKET], how="left")
+    carried = _earlier_buckets(events.where("_split").distinct(), frames).withColumn("_kind", F.lit(CARRIED))
+    events = spread_by_bucket(events.unionByName(carried, allowMissingColumns=True), n_rows)
     kept = [*cols, "tx_timestamp", KEY, BUCKET]
     added = ["_previous", *[f"_{what}_{name}" for name in frames for what in "ns"]]
     schema = StructType([StructField(c, events.schema[c].dataType) for c in kept] + [StructField(c, LongType()) for c in added])
     ship_library_code()
-    return joined.mapInArrow(partial(_totals_of_task, frames=frames, kept=kept), schema)
+    return events.mapInArrow(partial(_totals_of_task, frames=frames, kept=kept), schema)
 
 
 def _earlier_buckets(events: DataFrame, frames: dict[str, int]) -> DataFrame:
@@ -125,11 +128,11 @@ def _earlier_buckets(events: DataFrame, frames: dict[str, int]) -> DataFrame:
 
 
 def _totals_of_task(batches: Iterator[pa.RecordBatch], frames: dict[str, int], kept: list[str]) -> Iterator[pa.RecordBatch]:
-    """The rows among a task's events, which hold whole buckets, with their frame totals."""
+    """The distinct rows among a task's events, which hold whole buckets, with their frame totals."""
     batches = list(batches)
     if not batches:
         return
-    table = pa.Table.from_batches(batches).combine_chunks()
+    table = _distinct(pa.Table.from_batches(batches)).combine_chunks()
     numbers = lambda name, missing=0: pc.fill_null(table[name], missing).to_numpy()
     key = pc.dictionary_encode(table[KEY]).combine_chunks().indices.to_numpy().astype("int64")
     buckets, bucket = np.unique(numbers(BUCKET), return_inverse=True)
@@ -146,27 +149,53 @@ def _totals_of_task(batches: Iterator[pa.RecordBatch], frames: dict[str, int], k
     end = np.searchsorted(line, place[rows], side="right")
     split, cents, counted = numbers("_split", False), numbers("_c"), pc.is_valid(table["_c"]).to_numpy()
     found = table.take(pa.array(rows)) if len(rows) < len(table) else table
-    out = found.select(kept).append_column("_previous", _previous_second(found, place[rows], group[rows]))
+    # Each row's place among the events that carry something over to its bucket, if there is one.
+    carrying = np.flatnonzero(kind == CARRIED)
+    carrier = np.full(group.max() + 1, -1)
+    carrier[group[carrying]] = carrying
+    carrier = pa.array(carrier[group[rows]], mask=carrier[group[rows]] < 0)
+    previous = _previous_second(found, place[rows], group[rows], table["_carried"].take(carrier))
+    out = found.select(kept).append_column("_previous", previous)
     for i, (name, seconds) in enumerate(frames.items(), start=1):
         # Expiry events end the frames of split users.
         first = np.searchsorted(line, np.where(split, start, place - seconds)[rows], side="left")
         own = np.where(kind == 0, 1, np.where(kind == i, -1, 0))
         for column, weights in ((f"_n_{name}", own * counted), (f"_s_{name}", np.where(own != 0, cents, 0))):
             total = np.concatenate([[0], np.cumsum(weights[order])])
-            other = pc.fill_null(found[f"_other{column}"], 0).to_numpy()
+            other = pc.fill_null(table[f"_other{column}"].take(carrier), 0).to_numpy()
             out = out.append_column(column, pa.array(total[end] - total[first] + other))
     yield from out.to_batches(max_chunksize=10_000)
 
 
-def _previous_second(rows: pa.Table, place: np.ndarray, group: np.ndarray) -> pa.Array:
+def _distinct(table: pa.Table) -> pa.Table:
+    """``table`` without copies of rows, which are told apart as in Spark: NULL equals
+    NULL, NaN equals NaN and 0.0 equals -0.0. Only rows that share a ``tx_id`` are compared."""
+    ids = pc.dictionary_encode(table["tx_id"].combine_chunks(), null_encoding="encode").indices.to_numpy()
+    shared = np.flatnonzero(np.bincount(ids)[ids] > 1)
+    if not len(shared):
+        return table
+    alike = table.take(pa.array(shared))
+    for i, field in enumerate(alike.schema):
+        if pa.types.is_floating(field.type):
+            value = alike[i]
+            plain = pc.if_else(pc.is_nan(value), pa.scalar(float("nan"), field.type), pc.add(value, pa.scalar(0.0, field.type)))
+            alike = alike.set_column(i, field, plain)
+    first = alike.append_column("_row", pa.array(shared)).group_by(alike.column_names, use_threads=False).aggregate([("_row", "min")])
+    keep = np.ones(len(table), dtype=bool)
+    keep[shared] = False
+    keep[first["_row_min"].to_numpy()] = True
+    return table if keep.all() else table.filter(pa.array(keep))
+
+
+def _previous_second(rows: pa.Table, place: np.ndarray, group: np.ndarray, carried: pa.ChunkedArray) -> pa.Array:
     """For each timed row, the second of the one before it in its group, or else the one
-    carried over from earlier buckets."""
+    ``carried`` over from earlier buckets."""
     order = np.lexsort((pc.rank(rows["tx_id"], null_placement="at_start").to_numpy(), place))
     follows = np.zeros(len(order), dtype=bool)
     follows[order[1:]] = group[order[1:]] == group[order[:-1]]
     before = np.zeros(len(order), dtype="int64")
     before[order[1:]] = order[:-1]
-    previous = pc.if_else(pa.array(follows), rows["_at"].take(pa.array(before)), rows["_carried"])
+    previous = pc.if_else(pa.array(follows), rows["_at"].take(pa.array(before)), carried)
     return pc.if_else(pc.is_valid(rows["_at"]), previous, pa.scalar(None, pa.int64()))
 
 

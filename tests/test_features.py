@@ -162,3 +162,18 @@ def test_frames_and_gaps_match_brute_force(spark, rows_per_bucket):
 def test_spend_and_gaps_come_from_one_pass(spark):
     plan = spend_velocity(_archive(spark))._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "lag(" not in plan
+
+
+def test_rows_are_sent_once_and_sorted_by_no_join(spark):
+    # Many users with timed and untimed rows: none is split, so nothing has to be joined to them.
+    plan = trailing_features(_archive(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "HashAggregate" not in plan.split("MapInArrow")[1].split("Union")[0]
+
+
+def test_copies_with_missing_numbers_count_once(spark):
+    # Made-up copies: NaN equals NaN, NULL equals NULL and 0.0 equals -0.0; other rows may share an id.
+    rows = [(1, "2026-01-01 00:00:00", "A", amount) for amount in (0.0, -0.0, float("nan"), float("nan"), None, None, 5.0)]
+    for rows_per_bucket in (2_000_000, 1):
+        got = trailing_features(_archive(spark, rows), rows_per_bucket=rows_per_bucket).collect()
+        assert sorted(str(abs(r.amount) if r.amount is not None else None) for r in got) == ["0.0", "5.0", "None", "nan"]
+        assert {(r.user_tx_count_1h, r.user_avg_amount_30d) for r in got} == {(2, 2.5)}

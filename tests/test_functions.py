@@ -11,12 +11,13 @@ from paysentry.functions.columns import rounded_mean
 def test_strict_event_time(spark):
     rows = [("2026-06-08 01:05:13",), ("bad",), ("2026-06-08T01:05:13",), ("2026-06-08 01:05:13.5",),
             ("2026-6-8 1:05:13",), ("2026-02-30 00:00:00",), ("",), (None,), ("1780000000",),
-            (" 2026-06-08 01:05:13",), ("2024-02-29 23:59:59",)]
+            (" 2026-06-08 01:05:13",), ("2024-02-29 23:59:59",), ("2026-06-08 01:05:13\n",), ("2026-06-08 24:00:00",)]
     df = spark.createDataFrame(rows, "t string").select(PF.strict_event_time("t").alias("ts"))
     got = [r.ts for r in df.collect()]
     assert got[0] == datetime.datetime(2026, 6, 8, 1, 5, 13)
     assert got[1:10] == [None] * 9
     assert got[10] == datetime.datetime(2024, 2, 29, 23, 59, 59)
+    assert got[11:] == [None] * 2
 
 
 def test_cents_and_rounded_mean(spark):
